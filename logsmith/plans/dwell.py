@@ -11,13 +11,14 @@ from logsmith.operators.topk import top_k_per_group
 from logsmith.sources.lines import LINE_KEY, distinct_lines
 from logsmith.sources.records import DWELL_COLUMNS, dwell_fields, read_dwell
 
-# Longest first, missing lengths after every number, then day-part label.
-DWELL_ORDER = [F.col("timelength").desc_nulls_last(), F.col("time").asc_nulls_last()]
+def dwell_order():
+    """Longest first, missing lengths after every number, then day-part label."""
+    return [F.col("timelength").desc_nulls_last(), F.col("time").asc_nulls_last()]
 
 
 def top_dwell_by_location(lines: DataFrame, k: int = 2) -> DataFrame:
     """The k longest dwell records of each (imsi, loc), as whole records."""
-    top = top_k_per_group(read_dwell(lines), ["imsi", "loc"], DWELL_ORDER, k)
+    top = top_k_per_group(read_dwell(lines), ["imsi", "loc"], dwell_order(), k)
     return top.select(*DWELL_COLUMNS)
 
 
