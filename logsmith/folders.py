@@ -182,3 +182,59 @@ def station_rejects(spark: SparkSession, folder: str) -> DataFrame:
 word_count = _text(words.word_count)
 top_words = _text(words.top_words)
 approx_top_words = _text(words.approx_top_words)
+
+
+# Streams: each call runs the stream until it has caught up with the table's file
+# and returns the current result table. State and results go to a new folder
+# under the session's shared checkpoint folder.
+
+def _stream_source(folder: str, table: str) -> str:
+    # A glob naming exactly the table's file: a stream source must be a folder or a glob.
+    path = table_path(folder, table)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _caught_up_stream(report: str):
+    from logsmith.session import fresh_work_dir
+    from logsmith.streaming import reports
+
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        spec = reports.STREAM_REPORTS[report]
+        work = fresh_work_dir(spark, f"{report}-stream")
+        ranges = ip_ranges(spark, folder) if spec.needs_ranges else None
+        query = reports.start_report_stream(
+            spark, report, _stream_source(folder, spec.table), f"{work}/result",
+            f"{work}/checkpoint", ranges=ranges, available_now=True)
+        query.awaitTermination()
+        return reports.report_table(spark, report, f"{work}/result")
+    run.__name__ = f"{report}_stream"
+    run.__doc__ = f"{report}, kept up to date by a stream over arriving files."
+    return run
+
+
+page_views_stream = _caught_up_stream("page_views")
+hits_by_hour_stream = _caught_up_stream("hits_by_hour")
+unique_ips_by_url_stream = _caught_up_stream("unique_ips_by_url")
+bytes_by_url_stream = _caught_up_stream("bytes_by_url")
+hits_by_region_stream = _caught_up_stream("hits_by_region")
+word_count_stream = _caught_up_stream("word_count")
+positions_by_station_hour_stream = _caught_up_stream("positions_by_station_hour")
+
+
+def access_rejects_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """access_log_rejects, appended once per line by a stream over arriving files."""
+    from logsmith.session import fresh_work_dir
+    from logsmith.streaming import reports
+
+    work = fresh_work_dir(spark, "access-rejects-stream")
+    query = reports.start_rejects_stream(spark, _stream_source(folder, "access_lines"),
+                                         f"{work}/result", f"{work}/checkpoint",
+                                         available_now=True)
+    query.awaitTermination()
+    return reports.rejects_table(spark, f"{work}/result")
+
+
+def log_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven log KPIs of the folder's logs as (metric, key, value) rows."""
+    from logsmith.plans.report import log_kpi_report as report
+    return report(access_lines(spark, folder), ip_ranges(spark, folder))

@@ -103,3 +103,14 @@ TOP_CLIENTS_SQL = _W + """
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY hits DESC, remote_addr) AS INTEGER) AS rank,
                   remote_addr, hits FROM counts)
 SELECT * FROM ranked WHERE rank <= 20"""
+
+
+# Six of the seven KPI reports as (metric, key, value) rows; the report module adds the region KPI.
+KPI_PARTS = [
+    ("page_views", "url", "views", PAGE_VIEWS_SQL),
+    ("unique_ips_by_url", "url", "unique_ips", UNIQUE_IPS_BY_URL_SQL),
+    ("hits_by_hour", "hour", "hits", HITS_BY_HOUR_SQL),
+    ("hits_by_user_agent", "http_user_agent", "hits", HITS_BY_USER_AGENT_SQL),
+    ("bytes_by_url", "url", "total_bytes", BYTES_BY_URL_SQL),
+    ("unique_ips_by_referrer", "referrer_domain", "unique_ips", UNIQUE_IPS_BY_REFERRER_SQL),
+]
