@@ -74,12 +74,19 @@ def hour_of(time_local: Column) -> Column:
     """'yyyyMMddHH' on the log's own wall clock, or null when the time is not real.
 
     The zone offset is deliberately not applied, so servers writing different
-    offsets share keys by wall clock. Validation parses a date only, which has
-    no session time zone and no daylight-saving gap.
+    offsets share keys by wall clock. The key is cut from the text and the date
+    checked with integer arithmetic (day within its month's length), so no
+    session time zone or daylight-saving gap can move it.
     """
-    day = F.try_to_date(F.substring(time_local, 1, 11), "dd/MMM/yyyy")
-    key = F.concat(F.date_format(day, "yyyyMMdd"), F.substring(time_local, 13, 2))
-    return F.when(time_local.rlike(LOG_TIME_PATTERN) & day.isNotNull(), key)
+    shape_ok = time_local.rlike(LOG_TIME_PATTERN)
+    year = F.substring(time_local, 8, 4).cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(time_local, 4, 3))
+    day = F.substring(time_local, 1, 2).cast("int")
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month.cast("int"), F.lit(1))))
+    real = (year >= 1) & (day >= 1) & (day <= month_days)
+    key = F.concat(F.substring(time_local, 8, 4), F.lpad(month.cast("string"), 2, "0"),
+                   F.substring(time_local, 1, 2), F.substring(time_local, 13, 2))
+    return F.when(shape_ok, F.when(real, key))
 
 
 def bytes_of(body_bytes_sent: Column) -> Column:

@@ -32,6 +32,36 @@ def group_max(df: DataFrame, keys: Sequence[str], column: str, name: str) -> Dat
     return df.groupBy(*keys).agg(F.max(column).alias(name))
 
 
+def count_where(df: DataFrame, keys: Sequence[str], condition, name: str) -> DataFrame:
+    """Rows meeting ``condition`` per key; keys with none are absent.
+
+    Filtering after the aggregate (on its own output) keeps Catalyst from
+    pushing the condition below the projection that derives its columns, which
+    would derive them a second time.
+    """
+    return (df.groupBy(*keys).agg(F.count_if(condition).alias(name))
+            .where(F.col(name) > 0))
+
+
+def count_present(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Rows whose ``column`` is not null, per key; keys with none are absent."""
+    return count_where(df, keys, F.col(column).isNotNull(), name)
+
+
+def sum_present(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """64-bit sum of the non-null ``column`` per key; keys with no value are absent."""
+    return (df.groupBy(*keys)
+            .agg(F.sum(column).cast("bigint").alias(name), F.count(column).alias("_present"))
+            .where(F.col("_present") > 0).drop("_present"))
+
+
+def distinct_where(df: DataFrame, keys: Sequence[str], column: str, condition,
+                   name: str) -> DataFrame:
+    """Distinct ``column`` values among rows meeting ``condition``; empty keys absent."""
+    return (df.groupBy(*keys).agg(F.count_distinct(F.when(condition, F.col(column))).alias(name))
+            .where(F.col(name) > 0))
+
+
 def prefix_sum(df: DataFrame, order: str, amount: str, name: str,
                partitions: int | None = None) -> DataFrame:
     """Running total of ``amount`` over rows ascending by ``order`` (unique per row).

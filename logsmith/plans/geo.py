@@ -103,50 +103,57 @@ def lenient_address_numbers(lines: DataFrame) -> DataFrame:
 
 
 def with_region(df: DataFrame, prepared: DataFrame, ip: str = "ip_num") -> DataFrame:
-    """Add country, area and region of the kept range holding ``ip``; 'unknown' if none."""
+    """Add country, area and region of the kept range holding ``ip``.
+
+    An address in no kept range is 'unknown'; a null address gets a null region
+    (it never matches the join), so reports can drop it after aggregating.
+    """
     located = locate(df, ip, prepared, REGION_COLUMNS)
-    return located.withColumn("region", F.coalesce(F.col("region"), F.lit("unknown")))
+    region = F.when(F.col(ip).isNotNull(), F.coalesce(F.col("region"), F.lit("unknown")))
+    return located.withColumn("region", region)
 
 
 def locate_addresses(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each distinct IPv4 number of valid requests with its place labels."""
-    nums = valid_requests(lines, ["ip_num"], where=F.col("ip_num").isNotNull(),
-                          once=False).distinct()
+    nums = (valid_requests(lines, ["ip_num"], once=False)
+            .groupBy("ip_num").agg(F.count("ip_num").alias("_n")).where(F.col("_n") > 0))
     located = with_region(nums, prepare_ip_ranges(ranges))
     return located.select("ip_num", ip_text(F.col("ip_num")).alias("ip"), *REGION_COLUMNS)
 
 
 def _located_requests(lines, ranges, columns, once=True):
-    rows = valid_requests(lines, ["ip_num", *columns], where=F.col("ip_num").isNotNull(),
-                          once=once)
+    """Valid requests with ``region`` (null when the client address is not IPv4)."""
+    rows = valid_requests(lines, ["ip_num", *columns], once=once)
     return with_region(rows, prepare_ip_ranges(ranges))
 
 
 def hits_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Valid IPv4 requests per region of the client address."""
-    return agg.group_count(_located_requests(lines, ranges, []), ["region"], "hits")
+    return agg.count_present(_located_requests(lines, ranges, []), ["region"], "region", "hits")
 
 
 def unique_ips_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct IPv4 numbers per region."""
     located = _located_requests(lines, ranges, [], once=False)
-    return agg.group_distinct(located, ["region"], "ip_num", "unique_ips")
+    return agg.distinct_where(located, ["region"], "ip_num", F.col("region").isNotNull(),
+                              "unique_ips")
 
 
 def approx_unique_ips_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     located = _located_requests(lines, ranges, [], once=False)
-    return approx_distinct(located, ["region"], "ip_num", "unique_ips")
+    estimate = approx_distinct(located, ["region"], "ip_num", "unique_ips")
+    return estimate.where(F.col("region").isNotNull())
 
 
 def hits_by_region_and_hour(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    rows = valid_requests(lines, ["ip_num", "hour"],
-                          where=F.col("ip_num").isNotNull() & F.col("hour").isNotNull())
-    located = with_region(rows, prepare_ip_ranges(ranges))
-    return agg.group_count(located, ["region", "hour"], "hits")
+    located = _located_requests(lines, ranges, ["hour"])
+    return agg.count_where(located, ["region", "hour"],
+                           F.col("region").isNotNull() & F.col("hour").isNotNull(), "hits")
 
 
 def top_urls_by_region(lines: DataFrame, ranges: DataFrame, k: int = 5) -> DataFrame:
     """The k most requested URLs per region; ties by URL bytes, no shared ranks."""
-    counts = agg.group_count(_located_requests(lines, ranges, ["url"]), ["region", "url"], "hits")
+    counts = agg.count_present(_located_requests(lines, ranges, ["url"]), ["region", "url"],
+                               "region", "hits")
     top = top_k_per_group(counts, ["region"], [F.desc("hits"), F.asc("url")], k, rank="rank")
     return top.select("region", F.col("rank").cast("int"), "url", "hits")

@@ -36,29 +36,49 @@ def with_log_fields(lines: DataFrame, pattern: str = al.COMBINED_LOG_PATTERN) ->
 
 def with_log_keys(log: DataFrame) -> DataFrame:
     """Add the derived keys: url, hour, bytes, referrer_domain and ip_num."""
-    return log.withColumns({
+    return log.withColumns(log_keys_from_fields())
+
+
+def log_keys_from_fields() -> dict[str, Column]:
+    """Derived key expressions over the log field columns."""
+    return {
         "url": al.url_of(F.col("request")),
         "hour": al.hour_of(F.col("time_local")),
         "bytes": al.bytes_of(F.col("body_bytes_sent")),
         "referrer_domain": al.referrer_domain_of(F.col("http_referer")),
         "ip_num": ip_number(F.col("remote_addr")),
-    })
+    }
+
 
+# The log field each derived key is computed from.
+KEY_SOURCES = {"url": "request", "hour": "time_local", "bytes": "body_bytes_sent",
+               "referrer_domain": "http_referer", "ip_num": "remote_addr"}
 
-def valid_requests(lines: DataFrame, columns: Sequence[str],
-                   where: Column | None = None, max_status: int | None = None,
+
+def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | None = None,
                    once: bool = True) -> DataFrame:
     """Valid lines, once each, with only ``columns`` (fields or derived keys).
 
-    ``max_status`` optionally drops responses above that status code. Reports
-    that only look at sets of values (distinct counts) pass ``once=False``: a
-    copy of a line cannot change a set, so they skip the deduplicating shuffle.
+    The line pattern is tested once as a filter; the fields a report needs are
+    then extracted from valid lines only, without repeating the test. Reports
+    that keep only some rows (a good hour, a numeric size) do not filter here:
+    a filter on a derived key would be pushed below the projection and derive
+    the key twice. They aggregate conditionally and drop empty groups instead
+    (:mod:`logsmith.operators.aggregate`). ``max_status`` drops responses above
+    that status. Reports over sets of values pass ``once=False``: a copy of a
+    line cannot change a set, so they skip the deduplicating shuffle.
     """
-    log = with_log_keys(with_log_fields(lines)).where("valid")
+    value = F.col("value")
+    log = lines.where(al.is_access_line(value))
+    needed = {KEY_SOURCES.get(c, c) for c in columns}
+    if max_status is not None:
+        needed.add("status")
+    log = log.withColumns({name: al.access_field(value, name) for name in sorted(needed)
+                           if name in al.ACCESS_LOG_FIELDS})
     if max_status is not None:
         log = log.where(F.col("status") <= max_status)
-    if where is not None:
-        log = log.where(where)
+    derived = log_keys_from_fields()
+    log = log.withColumns({c: derived[c] for c in columns if c in derived})
     if not once:
         return log.select(*columns)
     return distinct_lines(log.select(*LINE_KEY, *columns)).select(*columns)
@@ -147,8 +167,7 @@ def unique_ips_by_url_running(lines: DataFrame) -> DataFrame:
 
 def hits_by_hour(lines: DataFrame) -> DataFrame:
     """Valid requests per wall-clock date-hour; bad times dropped."""
-    rows = valid_requests(lines, ["hour"], where=F.col("hour").isNotNull())
-    return agg.group_count(rows, ["hour"], "hits")
+    return agg.count_present(valid_requests(lines, ["hour"]), ["hour"], "hour", "hits")
 
 
 def hits_by_user_agent(lines: DataFrame) -> DataFrame:
@@ -159,29 +178,32 @@ def hits_by_user_agent(lines: DataFrame) -> DataFrame:
 
 def bytes_by_url(lines: DataFrame) -> DataFrame:
     """Response bytes per URL over lines with a numeric size (64-bit sums)."""
-    rows = valid_requests(lines, ["url", "bytes"], where=F.col("bytes").isNotNull())
-    return agg.group_sum(rows, ["url"], "bytes", "total_bytes")
+    return agg.sum_present(valid_requests(lines, ["url", "bytes"]), ["url"], "bytes",
+                           "total_bytes")
 
 
-def _referred(lines: DataFrame, columns: Sequence[str], once: bool = True) -> DataFrame:
-    return valid_requests(lines, columns, where=F.col("referrer_domain") != "-", once=once)
+def _referred() -> Column:
+    """Lines with a referring domain ('-' means none)."""
+    return F.col("referrer_domain") != "-"
 
 
 def unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
     """Distinct client address texts per referring domain ('-' excluded)."""
-    return agg.group_distinct(_referred(lines, ["referrer_domain", "remote_addr"], once=False),
-                              ["referrer_domain"], "remote_addr", "unique_ips")
+    rows = valid_requests(lines, ["referrer_domain", "remote_addr"], once=False)
+    return agg.distinct_where(rows, ["referrer_domain"], "remote_addr", _referred(), "unique_ips")
 
 
 def unique_ips_by_referrer_running(lines: DataFrame) -> DataFrame:
     """Running distinct addresses over referring domains in byte order."""
-    return agg.running_distinct(_referred(lines, ["referrer_domain", "remote_addr"], once=False),
-                                "referrer_domain", "remote_addr", "unique_ips")
+    rows = valid_requests(lines, ["referrer_domain", "remote_addr"], once=False)
+    return agg.running_distinct(rows.where(_referred()), "referrer_domain", "remote_addr",
+                                "unique_ips")
 
 
 def hits_by_referrer_domain(lines: DataFrame) -> DataFrame:
     """Valid requests per referring domain ('-' excluded)."""
-    return agg.group_count(_referred(lines, ["referrer_domain"]), ["referrer_domain"], "hits")
+    return agg.count_where(valid_requests(lines, ["referrer_domain"]), ["referrer_domain"],
+                           _referred(), "hits")
 
 
 def hits_by_status(lines: DataFrame) -> DataFrame:
@@ -194,20 +216,20 @@ def hits_by_request(lines: DataFrame) -> DataFrame:
 
 
 def bytes_by_hour(lines: DataFrame) -> DataFrame:
-    rows = valid_requests(lines, ["hour", "bytes"],
-                          where=F.col("hour").isNotNull() & F.col("bytes").isNotNull())
-    return agg.group_sum(rows, ["hour"], "bytes", "total_bytes")
+    rows = valid_requests(lines, ["hour", "bytes"])
+    kept = rows.withColumn("bytes", F.when(F.col("hour").isNotNull(), F.col("bytes")))
+    return agg.sum_present(kept, ["hour"], "bytes", "total_bytes")
 
 
 def hits_by_url_and_hour(lines: DataFrame) -> DataFrame:
-    rows = valid_requests(lines, ["url", "hour"], where=F.col("hour").isNotNull())
-    return agg.group_count(rows, ["url", "hour"], "hits")
+    return agg.count_present(valid_requests(lines, ["url", "hour"]), ["url", "hour"], "hour",
+                             "hits")
 
 
 def unique_ips_by_hour(lines: DataFrame) -> DataFrame:
-    rows = valid_requests(lines, ["hour", "remote_addr"], where=F.col("hour").isNotNull(),
-                          once=False)
-    return agg.group_distinct(rows, ["hour"], "remote_addr", "unique_ips")
+    rows = valid_requests(lines, ["hour", "remote_addr"], once=False)
+    return agg.distinct_where(rows, ["hour"], "remote_addr", F.col("hour").isNotNull(),
+                              "unique_ips")
 
 
 def top_urls_by_hour(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -231,5 +253,6 @@ def approx_unique_ips_by_url(lines: DataFrame) -> DataFrame:
 
 
 def approx_unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
-    return approx_distinct(_referred(lines, ["referrer_domain", "remote_addr"], once=False),
-                           ["referrer_domain"], "remote_addr", "unique_ips")
+    rows = valid_requests(lines, ["referrer_domain", "remote_addr"], once=False)
+    return approx_distinct(rows.where(_referred()), ["referrer_domain"], "remote_addr",
+                           "unique_ips")

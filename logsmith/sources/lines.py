@@ -50,7 +50,11 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Keep one row per (file, line_offset).
 
-    Copies of a line carry identical values, so callers may project and filter
-    before this step; that keeps the shuffle down to the columns a job needs.
+    Copies of a line carry identical values, and every other column is derived
+    from the line, so whole-row ``distinct`` keeps exactly one row per line key.
+    It plans as a hash aggregate with no aggregate buffers (``dropDuplicates``
+    on the key would keep ``first()`` of each string column, which forces a
+    sort-based aggregate). Callers project and filter first, so the shuffle
+    carries only the columns a job needs.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
