@@ -65,6 +65,32 @@ def access_field(value: Column, name: str, pattern: str = COMBINED_LOG_PATTERN)
     return text
 
 
+def matched_groups(value: Column, pattern: str = COMBINED_LOG_PATTERN) -> Column:
+    """All ten groups of a line known to match, from one regex evaluation.
+
+    Element i is group i. A line never holds an LF (it is the line separator),
+    so the match is rewritten to the groups joined by LF and split again; one
+    rewrite is about twice as fast as three or more separate extractions. A
+    value that does hold an LF is extracted group by group instead.
+    """
+    count = max(ACCESS_LOG_FIELDS.values())
+    template = "".join(f"\n${i}" for i in range(1, count + 1))
+    joined = F.split(F.regexp_replace(value, F.lit(pattern), F.lit(template)), "\n")
+    one_by_one = F.array(F.lit(""), *[F.regexp_extract(value, pattern, i)
+                                      for i in range(1, count + 1)])
+    return F.when(F.instr(value, "\n") == 0, joined).otherwise(one_by_one)
+
+
+def group_field(groups: Column, name: str) -> Column:
+    """One field from :func:`matched_groups`, typed as :func:`access_field` types it."""
+    text = F.get(groups, ACCESS_LOG_FIELDS[name])
+    if name == "status":
+        return text.cast("int")
+    if name == "protocol":
+        return F.when(text != "", text)
+    return text
+
+
 def url_of(request: Column) -> Column:
     """The request target cut before its first '?', unless the '?' comes first."""
     return F.when(F.instr(request, "?") > 1, F.substring_index(request, "?", 1)).otherwise(request)

@@ -19,10 +19,15 @@ from logsmith.functions.ipv4 import slash16
 BROADCAST_RANGE_ROWS = 2_000_000
 
 
-def bucket_ranges(ranges: DataFrame, begin: str = "begin_num", end: str = "end_num") -> DataFrame:
-    """One row per (range, /16 block it touches), with the block in ``bucket``."""
-    return ranges.withColumn("bucket", F.explode(F.sequence(slash16(F.col(begin)),
-                                                            slash16(F.col(end)))))
+def bucket_ranges(ranges: DataFrame, begin: str = "begin_num", end: str = "end_num",
+                  shift: int = 16) -> DataFrame:
+    """One row per (range, block it touches), with the block in ``bucket``.
+
+    Blocks are 2^shift addresses wide: /16 blocks (shift 16) for the lookup,
+    /8 blocks (shift 24) where only overlaps between ranges are looked for.
+    """
+    first, last = F.shiftright(F.col(begin), shift), F.shiftright(F.col(end), shift)
+    return ranges.withColumn("bucket", F.explode(F.sequence(first, last)))
 
 
 def _lookup(df: DataFrame, ip: str, buckets: DataFrame, columns: list[str]) -> DataFrame:
@@ -34,15 +39,24 @@ def _lookup(df: DataFrame, ip: str, buckets: DataFrame, columns: list[str]) -> D
 
 
 def locate(df: DataFrame, ip: str, ranges: DataFrame, columns: list[str],
+           range_rows_bound: int | None = None,
            broadcast_rows: int = BROADCAST_RANGE_ROWS) -> DataFrame:
     """Add ``columns`` of the range holding ``df[ip]`` (null when none holds it).
 
     ``ranges`` must be disjoint with begin_num <= end_num. The bucketed table is
-    counted first; it is broadcast only under ``broadcast_rows``. Otherwise the
-    distinct addresses are looked up with a shuffle join and joined back.
+    broadcast only when its size is proven under ``broadcast_rows``: disjoint
+    ranges add at most 65,535 block copies, so ``range_rows_bound`` (a known
+    upper bound on the number of ranges, such as the raw table's row count)
+    plus 65,536 bounds it. Without a bound the bucketed table is counted.
+    Otherwise the distinct addresses are looked up with a shuffle join on the
+    block and joined back.
     """
     buckets = bucket_ranges(ranges.select("begin_num", "end_num", *columns))
-    if buckets.count() <= broadcast_rows:
+    if range_rows_bound is not None:
+        size = range_rows_bound + 65_536
+    else:
+        size = buckets.count()
+    if size <= broadcast_rows:
         return _lookup(df, ip, F.broadcast(buckets), columns)
     addresses = df.select(ip).where(F.col(ip).isNotNull()).distinct()
     found = _lookup(addresses, ip, buckets, columns)

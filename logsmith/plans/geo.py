@@ -30,10 +30,11 @@ def _region_label(country, area):
 def classify_ip_ranges(ranges: DataFrame) -> DataFrame:
     """Distinct range rows with numeric bounds and ``reason`` (null when kept).
 
-    Overlaps are found per /16 block: ranges that share an address share a
+    Overlaps are found per /8 block: ranges that share an address share a
     block, and within a block, ordered by begin, a range overlaps another when a
     range before it reaches its begin or the next one begins inside it. A range
-    is checked in every block it touches, so the windows stay block-sized.
+    is checked in every block it touches (at most 256), so each window holds
+    one block's ranges.
     """
     rows = ranges.select(*RANGE_COLUMNS).distinct().withColumns({
         "begin_num": ip_number(F.col("begin_ip")),
@@ -42,26 +43,22 @@ def classify_ip_ranges(ranges: DataFrame) -> DataFrame:
     reason = (F.when(F.col("begin_num").isNull() | F.col("end_num").isNull(), "malformed")
               .when(F.col("begin_num") > F.col("end_num"), "inverted"))
     rows = rows.withColumn("reason", reason)
-    candidates = bucket_ranges(rows.where(F.col("reason").isNull()))
+    candidates = bucket_ranges(rows.where(F.col("reason").isNull()), shift=24)
     order = [F.col("begin_num"), F.col("end_num"), F.col("begin_ip"), F.col("end_ip"),
              F.col("country").asc_nulls_first(), F.col("area").asc_nulls_first()]
     in_block = Window.partitionBy("bucket").orderBy(*order)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     flagged = candidates.select(
-        *RANGE_COLUMNS,
+        *RANGE_COLUMNS, "begin_num", "end_num",
         ((F.max("end_num").over(before) >= F.col("begin_num"))
          | (F.lead("begin_num").over(in_block) <= F.col("end_num"))).alias("_hit"),
     )
-    overlapping = (flagged.groupBy(*RANGE_COLUMNS)
-                   .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_overlap"))
-                   .where("_overlap")
-                   .select(*[F.col(c).alias(f"_o_{c}") for c in RANGE_COLUMNS], "_overlap"))
-    joined = rows.join(overlapping,
-                       [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in RANGE_COLUMNS], "left")
-    return joined.select(
-        *RANGE_COLUMNS, "begin_num", "end_num",
-        F.coalesce(F.col("reason"), F.when(F.col("_overlap"), F.lit("overlap"))).alias("reason"),
-    )
+    checked = (flagged.groupBy(*RANGE_COLUMNS, "begin_num", "end_num")
+               .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_overlap"))
+               .select(*RANGE_COLUMNS, "begin_num", "end_num",
+                       F.when(F.col("_overlap"), F.lit("overlap")).alias("reason")))
+    rejected_early = rows.where(F.col("reason").isNotNull())
+    return rejected_early.unionByName(checked)
 
 
 def prepare_ip_ranges(ranges: DataFrame) -> DataFrame:
@@ -102,13 +99,17 @@ def lenient_address_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_region(df: DataFrame, prepared: DataFrame, ip: str = "ip_num") -> DataFrame:
+def with_region(df: DataFrame, ranges: DataFrame, ip: str = "ip_num") -> DataFrame:
     """Add country, area and region of the kept range holding ``ip``.
 
-    An address in no kept range is 'unknown'; a null address gets a null region
-    (it never matches the join), so reports can drop it after aggregating.
+    ``ranges`` is the raw range table; it is prepared here. Its row count bounds
+    the number of kept ranges, which proves the lookup table small enough to
+    broadcast (for Parquet the count comes from file metadata). An address in
+    no kept range is 'unknown'; a null address gets a null region (it never
+    matches the join), so reports can drop it after aggregating.
     """
-    located = locate(df, ip, prepared, REGION_COLUMNS)
+    located = locate(df, ip, prepare_ip_ranges(ranges), REGION_COLUMNS,
+                     range_rows_bound=ranges.count())
     region = F.when(F.col(ip).isNotNull(), F.coalesce(F.col("region"), F.lit("unknown")))
     return located.withColumn("region", region)
 
@@ -117,14 +118,14 @@ def locate_addresses(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each distinct IPv4 number of valid requests with its place labels."""
     nums = (valid_requests(lines, ["ip_num"], once=False)
             .groupBy("ip_num").agg(F.count("ip_num").alias("_n")).where(F.col("_n") > 0))
-    located = with_region(nums, prepare_ip_ranges(ranges))
+    located = with_region(nums, ranges)
     return located.select("ip_num", ip_text(F.col("ip_num")).alias("ip"), *REGION_COLUMNS)
 
 
 def _located_requests(lines, ranges, columns, once=True):
     """Valid requests with ``region`` (null when the client address is not IPv4)."""
     rows = valid_requests(lines, ["ip_num", *columns], once=once)
-    return with_region(rows, prepare_ip_ranges(ranges))
+    return with_region(rows, ranges)
 
 
 def hits_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.plans.geo import prepare_ip_ranges, with_region
+from logsmith.plans.geo import with_region
 from logsmith.plans.weblog import valid_requests
 from logsmith.sources.sinks import write_grouped_key_values
 
@@ -24,7 +24,7 @@ def log_kpi_report(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows (metric, key, value) equal to each KPI report's (key, value) rows."""
     log = valid_requests(lines, ["url", "hour", "bytes", "referrer_domain", "ip_num",
                                  "remote_addr", "http_user_agent"])
-    log = with_region(log, prepare_ip_ranges(ranges))
+    log = with_region(log, ranges)
     one = F.lit(1).cast("bigint")
     none = F.lit(None).cast("string")
 

@@ -27,11 +27,16 @@ ENRICHED_COLUMNS = ["file", "line_offset", "remote_addr", "url", "hour", "bytes"
 
 
 def with_log_fields(lines: DataFrame, pattern: str = al.COMBINED_LOG_PATTERN) -> DataFrame:
-    """Add ``valid`` and the ten log fields (null on invalid lines) to each row."""
-    valid = al.is_access_line(F.col("value"), pattern)
-    fields = {name: F.when(valid, al.access_field(F.col("value"), name, pattern))
-              for name in al.ACCESS_LOG_FIELDS}
-    return lines.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumns(fields)
+    """Add ``valid`` and the ten log fields (null on invalid lines) to each row.
+
+    The pattern is tested once; matching lines are rewritten once into all
+    their groups, and each field reads its group.
+    """
+    valid = F.coalesce(al.is_access_line(F.col("value"), pattern), F.lit(False))
+    groups = F.when(F.col("valid"), al.matched_groups(F.col("value"), pattern))
+    return (lines.withColumn("valid", valid).withColumn("_groups", groups)
+            .withColumns({n: al.group_field(F.col("_groups"), n) for n in al.ACCESS_LOG_FIELDS})
+            .drop("_groups"))
 
 
 def with_log_keys(log: DataFrame) -> DataFrame:
@@ -73,8 +78,13 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
     needed = {KEY_SOURCES.get(c, c) for c in columns}
     if max_status is not None:
         needed.add("status")
-    log = log.withColumns({name: al.access_field(value, name) for name in sorted(needed)
-                           if name in al.ACCESS_LOG_FIELDS})
+    fields = sorted(n for n in needed if n in al.ACCESS_LOG_FIELDS)
+    if len(fields) >= 3:
+        log = (log.withColumn("_groups", al.matched_groups(value))
+               .withColumns({n: al.group_field(F.col("_groups"), n) for n in fields})
+               .drop("_groups"))
+    else:
+        log = log.withColumns({n: al.access_field(value, n) for n in fields})
     if max_status is not None:
         log = log.where(F.col("status") <= max_status)
     derived = log_keys_from_fields()
