@@ -121,6 +121,7 @@ top_urls_by_hour = _log(weblog.top_urls_by_hour)
 top_clients = _log(weblog.top_clients)
 approx_unique_ips_by_url = _log(weblog.approx_unique_ips_by_url)
 approx_unique_ips_by_referrer = _log(weblog.approx_unique_ips_by_referrer)
+client_visits = _log(weblog.client_visits)
 address_numbers = _log(geo.address_numbers)
 lenient_address_numbers = _log(geo.lenient_address_numbers)
 

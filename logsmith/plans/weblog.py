@@ -266,3 +266,40 @@ def approx_unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
     rows = valid_requests(lines, ["referrer_domain", "remote_addr"], once=False)
     return approx_distinct(rows.where(_referred()), ["referrer_domain"], "remote_addr",
                            "unique_ips")
+
+
+# ---------------------------------------------------------------- visits
+
+VISIT_GAP_SECONDS = 30 * 60
+
+
+def client_visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits per client address: a visit ends after ``gap_seconds`` without a request.
+
+    Request times are real instants (the logged zone offset applied), from valid
+    lines with a good time. Each client's timeline is cut into hour blocks so
+    that a hot client (a crawler) never lands in one task whole: within a block
+    the distinct request seconds (at most 3,600) are ordered by a window, and
+    the first request of a block looks back to the latest request of the
+    client's previous block, found with a window over the client's blocks.
+    """
+    from pyspark.sql import Window
+
+    rows = valid_requests(lines, ["remote_addr", "time_local", "hour"], once=False)
+    instant = F.unix_timestamp(F.try_to_timestamp(F.col("time_local"),
+                                                  F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    seconds = (rows.where(F.col("hour").isNotNull())
+               .select("remote_addr", instant.alias("ts"))
+               .where(F.col("ts").isNotNull())
+               .distinct()
+               .withColumn("block", F.floor(F.col("ts") / 3600)))
+    in_block = Window.partitionBy("remote_addr", "block").orderBy("ts")
+    blocks = seconds.groupBy("remote_addr", "block").agg(F.max("ts").alias("_last"))
+    before = blocks.select(
+        "remote_addr", "block",
+        F.lag("_last").over(Window.partitionBy("remote_addr").orderBy("block")).alias("_prev"))
+    previous = F.coalesce(F.lag("ts").over(in_block), F.col("_prev"))
+    starts = (seconds.join(before, ["remote_addr", "block"])
+              .select("remote_addr",
+                      (previous.isNull() | (F.col("ts") - previous > gap_seconds)).alias("_start")))
+    return starts.groupBy("remote_addr").agg(F.count_if("_start").alias("visits"))

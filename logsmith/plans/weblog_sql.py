@@ -114,3 +114,14 @@ KPI_PARTS = [
     ("bytes_by_url", "url", "total_bytes", BYTES_BY_URL_SQL),
     ("unique_ips_by_referrer", "referrer_domain", "unique_ips", UNIQUE_IPS_BY_REFERRER_SQL),
 ]
+
+CLIENT_VISITS_SQL = _W + """
+, seconds AS (
+  SELECT DISTINCT remote_addr,
+         epoch(strptime(time_local, '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS ts
+  FROM valid_log WHERE hour IS NOT NULL),
+ordered AS (
+  SELECT remote_addr, ts, lag(ts) OVER (PARTITION BY remote_addr ORDER BY ts) AS prev
+  FROM seconds)
+SELECT remote_addr, count(*) FILTER (WHERE prev IS NULL OR ts - prev > 1800) AS visits
+FROM ordered GROUP BY remote_addr"""
