@@ -21,8 +21,20 @@ LINE_KEY = ["file", "line_offset"]
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table with the declared line schema (nothing inferred)."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    """Read a Parquet line table with the declared line schema (nothing inferred).
+
+    The per-line work (pattern matching, field extraction) is CPU-bound. When the
+    files yield fewer splits than the cluster has cores (a small table, or one
+    large row group), the lines are hash-partitioned by their line key first so
+    that every core parses. That partitioning also satisfies the later
+    deduplication on the line key, which then needs no exchange of its own.
+    Large inputs have many splits and are left as they are.
+    """
+    lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, *LINE_KEY)
+    return lines
 
 
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan shapes: no Python evaluation, broadcast range join, partial top-k, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsmith import folders
 
@@ -35,11 +36,13 @@ def test_top_k_limits_before_the_shuffle(spark, folder):
         assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString(), name
 
 
-def test_scan_reads_only_needed_columns(spark, folder):
-    plan = plan_text(folders.hits_by_user_agent(spark, folder))
+def test_scan_reads_only_needed_columns(spark, folder, tmp_path):
+    wide = spark.read.parquet(f"{folder}/access_lines.parquet").withColumn("extra", F.lit("x" * 50))
+    wide.write.parquet(str(tmp_path / "access_lines.parquet"))
+    plan = plan_text(folders.hits_by_user_agent(spark, str(tmp_path)))
     assert "ReadSchema: struct<file:string,line_offset:bigint,value:string>" in plan
-    plan = plan_text(folders.unique_ips_by_url(spark, folder))
-    assert "ReadSchema: struct<value:string>" in plan
+    plan = plan_text(folders.prepare_ip_ranges(spark, folder))
+    assert "ReadSchema: struct<begin_ip:string,end_ip:string,country:string,area:string>" in plan
 
 
 def test_dedup_is_a_hash_aggregate(spark, folder):
