@@ -62,36 +62,40 @@ def distinct_where(df: DataFrame, keys: Sequence[str], column: str, condition,
             .where(F.col(name) > 0))
 
 
-def prefix_sum(df: DataFrame, order: str, amount: str, name: str,
-               partitions: int | None = None) -> DataFrame:
-    """Running total of ``amount`` over rows ascending by ``order`` (unique per row).
-
-    Rows are range-partitioned by ``order`` and the partition number is stored
-    with each row, then the table is checkpointed so that the numbering cannot
-    change if a stage is recomputed. Each partition sums its own rows with a
-    window; the preceding partitions' totals (one row per partition, broadcast)
-    give the offset. No task ever holds more than one range of the keys.
+def prefix_sum(df: DataFrame, order: str | Sequence[str], amount, name: str,
+               group: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Running total of ``amount`` in ``order`` (unique within each group), per ``group``.
+
+    Rows are range-partitioned by (group, order) and the partition number is
+    stored with each row; the table is then checkpointed so that the numbering
+    cannot change if a stage is recomputed. Each partition sums its own rows
+    with a window; the totals of the same group's earlier partitions (one row
+    per group and partition) give the offset. A group larger than a partition,
+    such as one huge log file, is spread over several partitions, and no task
+    holds more than one key range.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    orders = [order] if isinstance(order, str) else list(order)
+    groups = list(group)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(max(n, 1), F.col(order))
+    ranged = (df.withColumn("_amount", amount if not isinstance(amount, str) else F.col(amount))
+                .repartitionByRange(max(n, 1), *groups, *orders)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint(eager=True))
-    totals = ranged.groupBy("_part").agg(F.sum(amount).alias("_part_total"))
+    totals = ranged.groupBy(*groups, "_part").agg(F.sum("_amount").alias("_part_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_part_total").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_part").orderBy(order).rowsBetween(
+        *groups, "_part",
+        F.coalesce(F.sum("_part_total").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part", *groups).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.sum(amount).over(within)).cast("bigint"))
-            .drop("_part", "_offset"))
+    # One offset row per (group, partition) that holds rows: at most the number
+    # of partitions plus the number of groups.
+    return (ranged.join(offsets, [*groups, "_part"])
+            .withColumn(name, (F.col("_offset") + F.sum("_amount").over(within)).cast("bigint"))
+            .drop("_part", "_offset", "_amount"))
 
 
 def running_distinct(df: DataFrame, key: str, value: str, name: str) -> DataFrame:

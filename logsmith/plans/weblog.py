@@ -100,18 +100,16 @@ def ingest_access_lines(lines: DataFrame) -> DataFrame:
     """Raw lines once each, with the file's day and the line's position in its file.
 
     ``day`` is the trailing yyyyMMdd of the file name. ``line_no`` is the 1-based
-    rank of the line's offset in its file, a window partitioned by file (one
-    file is one writer's output for one day, so its size is bounded).
+    rank of the line's offset in its file, a running count per file over
+    range-partitioned lines, so one very large file is numbered by many tasks.
     """
-    from pyspark.sql import Window
-
     once = distinct_lines(lines)
     day_text = F.regexp_extract("file", r"([0-9]{8})$", 1)
-    in_file = Window.partitionBy("file").orderBy("line_offset")
-    return once.select(
+    numbered = agg.prefix_sum(once, "line_offset", F.lit(1), "line_no", group=["file"])
+    return numbered.select(
         "file", "line_offset", "value",
         F.try_to_date(F.when(day_text != "", day_text), "yyyyMMdd").alias("day"),
-        F.row_number().over(in_file).cast("bigint").alias("line_no"),
+        "line_no",
     )
 
 

@@ -7,7 +7,7 @@ job counts each such pair once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -40,23 +40,23 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw text files (a file, folder or glob) into a line table.
 
-    Each file is read as one split, so the byte offset of a line is the running
-    total of the UTF-8 lengths of the lines before it, plus one LF per line.
-    Offsets are computed per file with a window partitioned by file.
+    The byte offset of a line is the total UTF-8 length of the lines before it
+    in its file, plus one LF per line. Lines are ordered within their file by
+    split start and read order, and the running total is computed per file
+    over range-partitioned lines, so a very large file is handled by many tasks.
     """
-    raw = (spark.read.option("wholetext", "false").option("lineSep", "\n").text(paths)
+    from logsmith.operators.aggregate import prefix_sum
+
+    raw = (spark.read.option("lineSep", "\n").text(paths)
            .select(F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("seq"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_seq"),
                    F.col("value")))
-    in_file = Window.partitionBy("file").orderBy("block", "seq")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     length = F.octet_length("value") + 1
-    return raw.select(
-        "file",
-        F.coalesce(F.sum(length).over(before), F.lit(0)).cast("bigint").alias("line_offset"),
-        "value",
-    )
+    ended = prefix_sum(raw, ["_block", "_seq"], length, "_end", group=["file"])
+    return ended.select(
+        "file", (F.col("_end") - F.octet_length("value") - 1).cast("bigint").alias("line_offset"),
+        "value")
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:

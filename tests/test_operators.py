@@ -91,3 +91,17 @@ def test_word_count_keeps_vertical_tab_and_nbsp(spark, lines_df):
     rows = [("t", 0, "a\u000bb a\u00a0b\fa"), ("t", 9, "\ta  ")]
     got = Counter({r.word: r.n for r in words.word_count(lines_df(rows)).collect()})
     assert got == Counter({"a\u000bb": 1, "a\u00a0b": 1, "a": 2})
+
+
+def test_grouped_prefix_sum_with_a_hot_group(spark):
+    # One file holds most lines, so it spans several range partitions.
+    rows = [("hot", off) for off in range(0, 5000, 3)] + [("cold", off) for off in range(40)]
+    df = spark.createDataFrame(rows, "file string, line_offset bigint")
+    got = {(r.file, r.line_offset): r.n
+           for r in prefix_sum(df, "line_offset", F.lit(1), "n", group=["file"],
+                               partitions=11).collect()}
+    expected = {}
+    for name in ("hot", "cold"):
+        for i, off in enumerate(sorted(o for f, o in rows if f == name)):
+            expected[(name, off)] = i + 1
+    assert got == expected
