@@ -58,18 +58,33 @@ def dwell_rejects(lines: DataFrame) -> DataFrame:
 def dwell_from_positions(positions: DataFrame) -> DataFrame:
     """Dwell records derived from position records.
 
-    A user stays at a station from one position record until the next record of
-    the same user on the same day; the stay is credited to the station and the
-    day-part of its start. The last record of a day has no measured stay and
-    adds 0 seconds. Records are summed per (imsi, loc, day-part); ``timelength``
-    is in seconds. A user-day is one window partition, bounded by how many
-    records one handset can produce in a day.
+    A user stays at a station from one position record until the user's next
+    record of the same day (records at equal times are taken in file order);
+    the last record of a day has no measured stay and adds 0 seconds. Stays are
+    credited to the station and day-part where they start and summed per user,
+    station, day-part and day, giving records in the dwell layout
+    (``timelength`` in seconds), one per day like the dwell files.
+
+    A user-day is split into hour blocks: the next record is found by a window
+    inside the block, and the last record of a block looks ahead to the first
+    record of the day's next non-empty block (a window over at most 24 blocks).
     """
-    recs = positions.where(F.col("imsi").isNotNull() & F.col("loc").isNotNull()
-                           & F.col("ts").isNotNull())
-    day = Window.partitionBy("imsi", F.to_date("ts")).orderBy("ts", "line_offset", "file")
-    stays = recs.withColumn(
-        "_secs",
-        F.coalesce(F.timestamp_diff("SECOND", F.col("ts"), F.lead("ts").over(day)), F.lit(0)))
-    return (stays.groupBy("imsi", "loc", day_part(F.col("ts")).alias("time"))
-            .agg(F.sum("_secs").cast("double").alias("timelength")))
+    recs = (positions.where(F.col("imsi").isNotNull() & F.col("loc").isNotNull()
+                            & F.col("ts").isNotNull())
+            .select("imsi", "loc", "ts", "file", "line_offset",
+                    F.to_date("ts").alias("_day"), F.hour("ts").alias("_block")))
+    in_block = Window.partitionBy("imsi", "_day", "_block").orderBy("ts", "file", "line_offset")
+    blocks = recs.groupBy("imsi", "_day", "_block").agg(F.min("ts").alias("_first"))
+    ahead = blocks.select(
+        "imsi", "_day", "_block",
+        F.lead("_first").over(Window.partitionBy("imsi", "_day").orderBy("_block"))
+        .alias("_next_block"))
+    stays = (recs.withColumn("_next", F.lead("ts").over(in_block))
+             .join(ahead, ["imsi", "_day", "_block"])
+             .withColumn("_secs", F.coalesce(
+                 F.timestamp_diff("SECOND", F.col("ts"),
+                                  F.coalesce(F.col("_next"), F.col("_next_block"))),
+                 F.lit(0))))
+    return (stays.groupBy("imsi", "loc", day_part(F.col("ts")).alias("time"), "_day")
+            .agg(F.sum("_secs").cast("double").alias("timelength"))
+            .select("imsi", "loc", "time", "timelength"))

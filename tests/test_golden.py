@@ -209,3 +209,28 @@ def test_word_count(lines_df):
     rows = [("t", 0, " a b\ta"), ("t", 7, ""), ("t", 8, "A a,"), ("t", 13, "x\x0by")]
     got = as_dict(words.word_count(lines_df(rows)))
     assert got == {"a": 2, "b": 1, "A": 1, "a,": 1, "x\x0by": 1}
+
+
+def test_dwell_from_positions_brute_force(spark, lines_df):
+    import pandas as pd
+
+    from logsmith.sources.records import read_station_positions
+
+    # Made-up position records for the test: two users, two days, equal times, a block change.
+    raw = [("u1", "L1", "2025-10-29 08:50:00"), ("u1", "L2", "2025-10-29 09:20:00"),
+           ("u1", "L2", "2025-10-29 09:20:00"), ("u1", "L1", "2025-10-29 17:30:00"),
+           ("u1", "L1", "2025-10-30 01:00:00"), ("u2", "L3", "2025-10-29 23:59:59"),
+           ("u1", "L3", "2025-10-29 09:25:10")]
+    rows = [("bs/pos-20251029.tsv", i * 10, f"{u}\t0\t1\t{loc}\t{t}")
+            for i, (u, loc, t) in enumerate(raw)]
+    got = sorted(tuple(r) for r in dwell.dwell_from_positions(
+        read_station_positions(lines_df(rows))).collect())
+    frame = pd.DataFrame([(u, loc, pd.Timestamp(t), i) for i, (u, loc, t) in enumerate(raw)],
+                         columns=["imsi", "loc", "ts", "order"]).sort_values(["imsi", "ts", "order"])
+    frame["day"] = frame.ts.dt.date
+    frame["next"] = frame.groupby(["imsi", "day"]).ts.shift(-1)
+    frame["secs"] = (frame.next - frame.ts).dt.total_seconds().fillna(0)
+    frame["time"] = frame.ts.dt.hour.map(lambda h: "00-09" if h < 9 else "09-17" if h < 17 else "17-24")
+    sums = frame.groupby(["imsi", "loc", "time", "day"]).secs.sum().reset_index()
+    expected = sorted((r.imsi, r.loc, r.time, float(r.secs)) for r in sums.itertuples())
+    assert got == expected
