@@ -88,14 +88,6 @@ def _positions(report):
     return run
 
 
-def _text(report):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return report(text_lines(spark, folder))
-    run.__name__ = report.__name__
-    run.__doc__ = report.__doc__
-    return run
-
-
 # Access-log reports
 ingest_access_lines = _log(weblog.ingest_access_lines)
 parse_access_log = _log(weblog.parse_access_log)
@@ -179,10 +171,22 @@ def station_rejects(spark: SparkSession, folder: str) -> DataFrame:
                                     station_net_lines(spark, folder))
 
 
-# Text reports
-word_count = _text(words.word_count)
-top_words = _text(words.top_words)
-approx_top_words = _text(words.approx_top_words)
+# Text reports. The text_lines table holds every line once, so its reports skip
+# the deduplicating shuffle of whole lines.
+
+def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each whitespace-separated token of the corpus."""
+    return words.word_count(text_lines(spark, folder), unique_lines=True)
+
+
+def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent tokens of the corpus."""
+    return words.top_words(text_lines(spark, folder), unique_lines=True)
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter tokens of the corpus with their counts."""
+    return words.approx_top_words(text_lines(spark, folder), unique_lines=True)
 
 
 # Streams: each call runs the stream until it has caught up with the table's file

@@ -12,26 +12,30 @@ from logsmith.operators.topk import top_k
 from logsmith.sources.lines import LINE_KEY, distinct_lines
 
 
-def words(lines: DataFrame) -> DataFrame:
+def words(lines: DataFrame, unique_lines: bool = False) -> DataFrame:
     """One row per token occurrence of each distinct line.
 
-    A long line's tokens are exploded inside its own task; dedup runs on the
-    (file, line_offset) key before tokenising, carrying the line once.
+    Copies of a line are dropped on the line key before tokenising. A table
+    that holds every line once (``unique_lines``) skips that shuffle of whole
+    lines; tokens are then exploded and counted with no exchange before the
+    partial aggregate.
     """
-    once = distinct_lines(lines.select(*LINE_KEY, "value"))
+    once = lines if unique_lines else distinct_lines(lines.select(*LINE_KEY, "value"))
     return once.select(F.explode(tokens(F.col("value"))).alias("word"))
 
 
-def word_count(lines: DataFrame) -> DataFrame:
-    return agg.group_count(words(lines), ["word"], "n")
+def word_count(lines: DataFrame, unique_lines: bool = False) -> DataFrame:
+    return agg.group_count(words(lines, unique_lines), ["word"], "n")
 
 
-def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
+def top_words(lines: DataFrame, k: int = 100, unique_lines: bool = False) -> DataFrame:
     """The k most frequent tokens, ties by token bytes, ranks 1..k."""
-    top = top_k(word_count(lines), [F.desc("n"), F.asc("word")], k)
+    top = top_k(word_count(lines, unique_lines), [F.desc("n"), F.asc("word")], k)
     return top.select(F.col("rank").cast("int"), "word", "n")
 
 
-def approx_top_words(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
+def approx_top_words(lines: DataFrame, min_share: float = 0.002,
+                     unique_lines: bool = False) -> DataFrame:
     """Tokens holding at least ``min_share`` of all tokens, found with a bounded summary."""
-    return heavy_hitters(words(lines), "word", min_share, name="n", candidate_share=min_share / 2)
+    return heavy_hitters(words(lines, unique_lines), "word", min_share, name="n",
+                         candidate_share=min_share / 2)
