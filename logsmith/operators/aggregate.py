@@ -124,3 +124,9 @@ def group_rows(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
     ordered = F.sort_array(F.collect_list(keyed))
     return df.groupBy(*keys).agg(
         F.transform(ordered, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name))
+
+
+def flatten_rows(df: DataFrame, column: str) -> DataFrame:
+    """Unnest an array-of-structs column into one row per element (other columns kept)."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.inline(F.col(column)))

@@ -60,12 +60,14 @@ STREAM_REPORTS = {
 
 def start_report_stream(spark: SparkSession, report: str, source: str, out_dir: str,
                         checkpoint: str, ranges: DataFrame | None = None,
-                        max_files_per_trigger: int | None = None, available_now: bool = False):
+                        max_files_per_trigger: int | None = None, available_now: bool = False,
+                        processing_time: str | None = None):
     """Start keeping ``report`` up to date from files arriving at ``source``."""
     spec = STREAM_REPORTS[report]
     lines = stream_line_table(spark, source, max_files_per_trigger)
     plan = spec.plan(lines, ranges) if spec.needs_ranges else spec.plan(lines)
-    return start_upserting(plan, out_dir, checkpoint, available_now=available_now)
+    return start_upserting(plan, out_dir, checkpoint, available_now=available_now,
+                           processing_time=processing_time)
 
 
 def report_table(spark: SparkSession, report: str, out_dir: str) -> DataFrame:

@@ -234,3 +234,16 @@ def test_dwell_from_positions_brute_force(spark, lines_df):
     sums = frame.groupby(["imsi", "loc", "time", "day"]).secs.sum().reset_index()
     expected = sorted((r.imsi, r.loc, r.time, float(r.secs)) for r in sums.itertuples())
     assert got == expected
+
+
+def test_unnesting_bags_gives_back_the_records(spark, data_dir):
+    from collections import Counter
+
+    from logsmith import folders
+    from logsmith.operators.aggregate import flatten_rows
+
+    folder = f"{data_dir}/odd"
+    bags = folders.dwell_bags_by_location(spark, folder)
+    unnested = flatten_rows(bags.drop("n"), "records")
+    records = folders.read_dwell(spark, folder).select("imsi", "loc", "time", "timelength")
+    assert Counter(map(tuple, unnested.collect())) == Counter(map(tuple, records.collect()))
