@@ -68,5 +68,10 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     on the key would keep ``first()`` of each string column, which forces a
     sort-based aggregate). Callers project and filter first, so the shuffle
     carries only the columns a job needs.
+
+    On a stream, deduplication on the line key alone keeps only that key in
+    the state store (a streaming dedup keeps no aggregate buffers).
     """
+    if df.isStreaming:
+        return df.dropDuplicates(LINE_KEY)
     return df.distinct()
