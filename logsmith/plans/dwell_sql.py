@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over ``dwell_lines``) of the dwell reports."""
+"""DuckDB SQL restating (, over ``dwell_lines``) of the dwell reports."""
 
 from logsmith.plans.sql_text import DWELL_CTE
 

@@ -1,6 +1,6 @@
 """Helpers that spell the log and record rules as DuckDB SQL text.
 
-The reference SQL of each report (``*_sql`` modules beside the plans) restates
+The SQL restatement of each report (``*_sql`` modules beside the plans) restates
 the report's definition over the raw tables, independently of the DataFrame
 code, so tests can compare the two engines' answers.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the base-station reports."""
+"""DuckDB SQL restating () of the base-station reports."""
 
 from logsmith.plans.sql_text import POSITIONS_CTE, TRAFFIC_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the raw ``access_lines`` table) of the log reports."""
+"""DuckDB SQL restating (, over the raw ``access_lines`` table) of the log reports."""
 
 from logsmith.functions.accesslog import COMBINED_LOG_PATTERN
 from logsmith.plans.sql_text import ENRICHED_LOG_CTE, PARSED_LOG_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over ``text_lines``) of the word counts."""
+"""DuckDB SQL restating (, over ``text_lines``) of the word counts."""
 
 from logsmith.plans.sql_text import TOKENS_CTE
 
