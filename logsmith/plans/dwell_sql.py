@@ -1,4 +1,4 @@
-"""DuckDB SQL restating (, over ``dwell_lines``) of the dwell reports."""
+"""The dwell reports restated as DuckDB SQL over ``dwell_lines``, for tests."""
 
 from logsmith.plans.sql_text import DWELL_CTE
 

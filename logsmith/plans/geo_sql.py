@@ -1,4 +1,4 @@
-"""DuckDB SQL restating () of the range preparation and the region reports."""
+"""The range preparation and the region reports restated as DuckDB SQL, for tests."""
 
 from logsmith.plans.sql_text import (ENRICHED_LOG_CTE, LOCATED_LOG_CTE, RANGES_CTE, ip_num_sql,
                                      ip_text_sql)

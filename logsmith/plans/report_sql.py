@@ -1,4 +1,4 @@
-"""DuckDB SQL restating () of the one-pass KPI report: the seven KPI reports side by side."""
+"""The one-pass KPI report restated as DuckDB SQL: the seven KPI reports side by side."""
 
 from logsmith.plans.geo_sql import HITS_BY_REGION_SQL
 from logsmith.plans.weblog_sql import KPI_PARTS

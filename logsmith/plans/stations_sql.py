@@ -1,4 +1,4 @@
-"""DuckDB SQL restating () of the base-station reports."""
+"""The base-station reports restated as DuckDB SQL, for tests."""
 
 from logsmith.plans.sql_text import POSITIONS_CTE, TRAFFIC_CTE
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL restating (, over the raw ``access_lines`` table) of the log reports."""
+"""The log reports restated as DuckDB SQL over the raw ``access_lines`` table, for tests."""
 
 from logsmith.functions.accesslog import COMBINED_LOG_PATTERN
 from logsmith.plans.sql_text import ENRICHED_LOG_CTE, PARSED_LOG_CTE

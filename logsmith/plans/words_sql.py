@@ -1,4 +1,4 @@
-"""DuckDB SQL restating (, over ``text_lines``) of the word counts."""
+"""The word counts restated as DuckDB SQL over ``text_lines``, for tests."""
 
 from logsmith.plans.sql_text import TOKENS_CTE
 
