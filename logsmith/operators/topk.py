@@ -31,3 +31,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows ascending by ``key`` (byte order for strings), as the report files list them.
+
+    A global sort: rows are range-partitioned by key, so it stays distributed.
+    """
+    return df.orderBy(F.col(key).asc_nulls_first())

@@ -99,6 +99,18 @@ def lenient_address_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_ip_number(df: DataFrame, column: str = "remote_addr", lenient: bool = False,
+                   name: str = "ip_num") -> DataFrame:
+    """Add the IPv4 number of a dotted address column, strictly or by the lenient codec."""
+    text = F.col(column)
+    return df.withColumn(name, lenient_ip_number(text) if lenient else ip_number(text))
+
+
+def with_ip_text(df: DataFrame, column: str = "ip_num", name: str = "ip") -> DataFrame:
+    """Add the canonical dotted form of an address number column."""
+    return df.withColumn(name, ip_text(F.col(column)))
+
+
 def with_region(df: DataFrame, ranges: DataFrame, ip: str = "ip_num") -> DataFrame:
     """Add country, area and region of the kept range holding ``ip``.
 

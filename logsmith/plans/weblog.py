@@ -94,6 +94,57 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
     return distinct_lines(log.select(*LINE_KEY, *columns)).select(*columns)
 
 
+# ---------------------------------------------------------------- derived columns and filters
+# DataFrame helpers over a parsed log (the columns of parse_access_log). The
+# reports above derive the same columns inline from the needed fields only.
+
+def with_url(log: DataFrame, strip_query: bool = True) -> DataFrame:
+    """Add ``url``: the request target, cut before its first '?' unless that comes first."""
+    url = al.url_of(F.col("request")) if strip_query else F.col("request")
+    return log.withColumn("url", url)
+
+
+def with_hour(log: DataFrame) -> DataFrame:
+    """Add ``hour`` ('yyyyMMddHH' on the log's wall clock, null for a bad time)."""
+    return log.withColumn("hour", al.hour_of(F.col("time_local")))
+
+
+def with_bytes(log: DataFrame) -> DataFrame:
+    """Add ``bytes``: the response size as a 64-bit integer, null when not numeric."""
+    return log.withColumn("bytes", al.bytes_of(F.col("body_bytes_sent")))
+
+
+def with_referrer_domain(log: DataFrame) -> DataFrame:
+    """Add ``referrer_domain``: the lower-cased referring host, or '-'."""
+    return log.withColumn("referrer_domain", al.referrer_domain_of(F.col("http_referer")))
+
+
+def valid_lines(log: DataFrame, max_status: int | None = None) -> DataFrame:
+    """Valid parsed lines, optionally only responses at or below ``max_status``."""
+    kept = log.where("valid")
+    return kept if max_status is None else kept.where(F.col("status") <= max_status)
+
+
+def referred_requests(log: DataFrame) -> DataFrame:
+    """Lines with a referring domain (``referrer_domain`` other than '-')."""
+    return log.where(F.col("referrer_domain") != "-")
+
+
+def sized_requests(log: DataFrame) -> DataFrame:
+    """Lines with a numeric response size."""
+    return log.where(F.col("bytes").isNotNull())
+
+
+def timed_requests(log: DataFrame) -> DataFrame:
+    """Lines with a real date-time."""
+    return log.where(F.col("hour").isNotNull())
+
+
+def locatable_requests(log: DataFrame) -> DataFrame:
+    """Lines with an IPv4 client address."""
+    return log.where(F.col("ip_num").isNotNull())
+
+
 # ---------------------------------------------------------------- shared tables
 
 def ingest_access_lines(lines: DataFrame) -> DataFrame:
@@ -113,9 +164,12 @@ def ingest_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Every distinct line with ``valid`` and its ten fields (null when invalid)."""
-    return distinct_lines(with_log_fields(lines).select(*PARSED_COLUMNS))
+def parse_access_log(lines: DataFrame, pattern: str = al.COMBINED_LOG_PATTERN) -> DataFrame:
+    """Every distinct line with ``valid`` and its ten fields (null when invalid).
+
+    ``pattern`` may name another log layout with the same ten capture groups.
+    """
+    return distinct_lines(with_log_fields(lines, pattern).select(*PARSED_COLUMNS))
 
 
 def enrich_access_log(lines: DataFrame) -> DataFrame:

@@ -247,3 +247,19 @@ def test_unnesting_bags_gives_back_the_records(spark, data_dir):
     unnested = flatten_rows(bags.drop("n"), "records")
     records = folders.read_dwell(spark, folder).select("imsi", "loc", "time", "timelength")
     assert Counter(map(tuple, unnested.collect())) == Counter(map(tuple, records.collect()))
+
+
+def test_dataframe_helpers_agree_with_reports(log):
+    from logsmith.operators.topk import sort_by_key
+
+    parsed = weblog.parse_access_log(log)
+    enriched = geo.with_ip_number(weblog.with_referrer_domain(weblog.with_bytes(
+        weblog.with_hour(weblog.with_url(weblog.valid_lines(parsed))))))
+    assert weblog.sized_requests(enriched).count() == 4
+    assert weblog.timed_requests(enriched).count() == 6
+    assert weblog.locatable_requests(enriched).count() == 6
+    assert weblog.referred_requests(enriched).count() == 4
+    keys = [r.url for r in sort_by_key(weblog.page_views(log), "url").collect()]
+    assert keys == ["/a.html", "/b", "/c"]
+    texts = geo.with_ip_text(geo.with_ip_number(parsed.where("valid"))).select("remote_addr", "ip")
+    assert {r.remote_addr: r.ip for r in texts.collect()}["1.0.0.1"] == "1.0.0.1"
