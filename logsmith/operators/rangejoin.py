@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from logsmith.functions.ipv4 import slash16
 
-# Bucketed range rows allowed on the broadcast side of the lookup. Above this the
+# Bucketed range rows allowed on the broadcast side of the lookup (about 100 bytes
+# each, so at most about 100 MB per executor). Above this the
 # lookup joins distinct addresses by block instead (a shuffle join whose largest
 # block holds at most 65,536 distinct addresses).
-BROADCAST_RANGE_ROWS = 2_000_000
+BROADCAST_RANGE_ROWS = 1_000_000
 
 
 def bucket_ranges(ranges: DataFrame, begin: str = "begin_num", end: str = "end_num",
