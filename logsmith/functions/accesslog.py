@@ -58,7 +58,8 @@ def access_field(value: Column, name: str, pattern: str = COMBINED_LOG_PATTERN)
     """Text of one log field; callers guard it with :func:`is_access_line`."""
     text = F.regexp_extract(value, pattern, ACCESS_LOG_FIELDS[name])
     if name == "status":
-        return text.cast("int")
+        # '' when the line does not match; digits otherwise.
+        return text.try_cast("int")
     if name == "protocol":
         # The protocol group is optional; an absent group extracts as ''.
         return F.when(text != "", text)
@@ -66,12 +67,14 @@ def access_field(value: Column, name: str, pattern: str = COMBINED_LOG_PATTERN)
 
 
 def matched_groups(value: Column, pattern: str = COMBINED_LOG_PATTERN) -> Column:
-    """All ten groups of a line known to match, from one regex evaluation.
+    """All ten groups of a line from one regex evaluation.
 
     Element i is group i. A line never holds an LF (it is the line separator),
-    so the match is rewritten to the groups joined by LF and split again; one
-    rewrite is about twice as fast as three or more separate extractions. A
-    value that does hold an LF is extracted group by group instead.
+    so a match is rewritten to the groups joined by LF and split again; one
+    rewrite is about twice as fast as three or more separate extractions. A line
+    that does not match is left as it is and splits into one element, so every
+    group reads as null. A value that does hold an LF is extracted group by
+    group instead (all '' when it does not match).
     """
     count = max(ACCESS_LOG_FIELDS.values())
     template = "".join(f"\n${i}" for i in range(1, count + 1))
@@ -81,6 +84,17 @@ def matched_groups(value: Column, pattern: str = COMBINED_LOG_PATTERN) -> Column
     return F.when(F.instr(value, "\n") == 0, joined).otherwise(one_by_one)
 
 
+# Fields whose group is never empty on a matching line: a non-empty extraction of
+# one of them proves the line matched, so no separate pattern test is needed.
+NON_EMPTY_FIELDS = ("remote_addr", "remote_user", "method", "request", "status",
+                    "body_bytes_sent")
+
+
+def groups_matched(groups: Column) -> Column:
+    """True when :func:`matched_groups` came from a matching line."""
+    return (F.size(groups) == max(ACCESS_LOG_FIELDS.values()) + 1) & (F.get(groups, 1) != "")
+
+
 def group_field(groups: Column, name: str) -> Column:
     """One field from :func:`matched_groups`, typed as :func:`access_field` types it."""
     text = F.get(groups, ACCESS_LOG_FIELDS[name])

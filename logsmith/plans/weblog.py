@@ -60,25 +60,54 @@ KEY_SOURCES = {"url": "request", "hour": "time_local", "bytes": "body_bytes_sent
                "referrer_domain": "http_referer", "ip_num": "remote_addr"}
 
 
+def _line_fields(lines: DataFrame, fields: list[str]) -> tuple[DataFrame, Column]:
+    """Add the named log fields to each line; return the frame and its validity test.
+
+    No separate pattern test runs: when a needed field is never empty on a
+    matching line, its extraction proves the match; otherwise (or for three or
+    more fields) one rewrite yields every group and its shape proves the match.
+    """
+    value = F.col("value")
+    proof = next((f for f in fields if f in al.NON_EMPTY_FIELDS), None)
+    if len(fields) >= 3 or proof is None:
+        grouped = lines.withColumn("_groups", al.matched_groups(value))
+        out = grouped.withColumns({n: al.group_field(F.col("_groups"), n) for n in fields})
+        return out, al.groups_matched(F.col("_groups"))
+    out = lines.withColumns({n: al.access_field(value, n) for n in fields})
+    return out, F.col(proof).cast("string") != ""
+
+
 def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | None = None,
                    once: bool = True) -> DataFrame:
     """Valid lines, once each, with only ``columns`` (fields or derived keys).
 
-    The line pattern is tested once as a filter; the fields a report needs are
-    then extracted from valid lines only, without repeating the test. Reports
-    that keep only some rows (a good hour, a numeric size) do not filter here:
-    a filter on a derived key would be pushed below the projection and derive
-    the key twice. They aggregate conditionally and drop empty groups instead
-    (:mod:`logsmith.operators.aggregate`). ``max_status`` drops responses above
-    that status. Reports over sets of values pass ``once=False``: a copy of a
-    line cannot change a set, so they skip the deduplicating shuffle.
+    Only the fields a report needs are extracted, each line is matched once, and
+    validity comes from that match. For counting reports (``once``) the validity
+    flag rides through the deduplicating aggregate as ``max(valid)`` and is
+    tested on its output, where Catalyst cannot push the test back below the
+    projection and repeat the match. Reports that keep only some rows (a good
+    hour, a numeric size) aggregate conditionally and drop empty groups
+    (:mod:`logsmith.operators.aggregate`) for the same reason. ``max_status``
+    drops responses above that status. Reports over sets of values pass
+    ``once=False``: a copy of a line cannot change a set, so they skip the
+    deduplicating shuffle and filter valid lines first.
     """
-    value = F.col("value")
-    log = lines.where(al.is_access_line(value))
     needed = {KEY_SOURCES.get(c, c) for c in columns}
     if max_status is not None:
         needed.add("status")
     fields = sorted(n for n in needed if n in al.ACCESS_LOG_FIELDS)
+    derived = log_keys_from_fields()
+    if once and not lines.isStreaming:
+        log, valid = _line_fields(lines, fields)
+        if max_status is not None:
+            valid = valid & F.coalesce(F.col("status") <= max_status, F.lit(False))
+        log = log.withColumn("_valid", valid)
+        log = log.withColumns({c: derived[c] for c in columns if c in derived})
+        kept = (log.groupBy(*LINE_KEY, *columns).agg(F.max("_valid").alias("_valid"))
+                .where("_valid"))
+        return kept.select(*columns)
+    value = F.col("value")
+    log = lines.where(al.is_access_line(value))
     if len(fields) >= 3:
         log = (log.withColumn("_groups", al.matched_groups(value))
                .withColumns({n: al.group_field(F.col("_groups"), n) for n in fields})
@@ -87,7 +116,6 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
         log = log.withColumns({n: al.access_field(value, n) for n in fields})
     if max_status is not None:
         log = log.where(F.col("status") <= max_status)
-    derived = log_keys_from_fields()
     log = log.withColumns({c: derived[c] for c in columns if c in derived})
     if not once:
         return log.select(*columns)
