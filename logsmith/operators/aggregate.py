@@ -98,16 +98,23 @@ def prefix_sum(df: DataFrame, order: str | Sequence[str], amount, name: str,
             .drop("_part", "_offset", "_amount"))
 
 
-def running_distinct(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def running_distinct(df: DataFrame, key: str, value: str, name: str,
+                     condition=None) -> DataFrame:
     """For each key ascending (byte order), the distinct values seen at or before it.
 
     A value is new at the smallest key it occurs with, so the result is a running
-    sum of first occurrences. Every key appears, also keys that bring nothing new.
+    sum of first occurrences. Every non-null key of a row meeting ``condition``
+    appears, also keys that bring nothing new; null keys and values are ignored.
+    Rows are masked rather than filtered, so Catalyst cannot push the test
+    below the projection that derives the columns.
     """
-    keys = df.select(key).distinct()
-    firsts = (df.where(F.col(value).isNotNull())
-                .groupBy(value).agg(F.min(key).alias(key))
-                .groupBy(key).agg(F.count(F.lit(1)).alias("_new")))
+    keep = F.lit(True) if condition is None else F.coalesce(condition, F.lit(False))
+    rows = df.select(F.when(keep, F.col(key)).alias(key), F.when(keep, F.col(value)).alias(value))
+    keys = (rows.groupBy(key).agg(F.count(key).alias("_rows"))
+            .where(F.col("_rows") > 0).select(key))
+    firsts = (rows.groupBy(value).agg(F.min(key).alias(key), F.count(value).alias("_seen"))
+              .where(F.col("_seen") > 0)
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_new")))
     per_key = keys.join(firsts, key, "left").fillna(0, subset=["_new"])
     return prefix_sum(per_key, key, "_new", name).select(key, name)
 

@@ -81,16 +81,23 @@ def ip_range_rejects(ranges: DataFrame) -> DataFrame:
         *RANGE_COLUMNS, "reason")
 
 
+def _distinct_addresses(lines: DataFrame) -> DataFrame:
+    """Distinct client address texts of valid lines (the null of invalid lines dropped)."""
+    rows = valid_requests(lines, ["remote_addr"], once=False)
+    return (rows.groupBy("remote_addr").agg(F.count("remote_addr").alias("_n"))
+            .where(F.col("_n") > 0).select("remote_addr"))
+
+
 def address_numbers(lines: DataFrame) -> DataFrame:
     """Each distinct client address text with its strict number and canonical text."""
-    addrs = valid_requests(lines, ["remote_addr"], once=False).distinct()
+    addrs = _distinct_addresses(lines)
     num = ip_number(F.col("remote_addr"))
     return addrs.select("remote_addr", num.alias("ip_num"), ip_text(num).alias("ip"))
 
 
 def lenient_address_numbers(lines: DataFrame) -> DataFrame:
     """Each distinct client address text read by the forgiving octet codec."""
-    addrs = valid_requests(lines, ["remote_addr"], once=False).distinct()
+    addrs = _distinct_addresses(lines)
     octets = lenient_octets(F.col("remote_addr"))
     return addrs.select(
         "remote_addr",

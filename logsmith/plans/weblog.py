@@ -90,19 +90,24 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
     (:mod:`logsmith.operators.aggregate`) for the same reason. ``max_status``
     drops responses above that status. Reports over sets of values pass
     ``once=False``: a copy of a line cannot change a set, so they skip the
-    deduplicating shuffle and filter valid lines first.
+    deduplicating shuffle; invalid lines then come back with every column null,
+    and such reports drop null values and empty groups after aggregating.
     """
     needed = {KEY_SOURCES.get(c, c) for c in columns}
     if max_status is not None:
         needed.add("status")
     fields = sorted(n for n in needed if n in al.ACCESS_LOG_FIELDS)
     derived = log_keys_from_fields()
-    if once and not lines.isStreaming:
+    if not lines.isStreaming:
         log, valid = _line_fields(lines, fields)
         if max_status is not None:
             valid = valid & F.coalesce(F.col("status") <= max_status, F.lit(False))
         log = log.withColumn("_valid", valid)
         log = log.withColumns({c: derived[c] for c in columns if c in derived})
+        if not once:
+            # Invalid lines keep their row with every column null; set-valued
+            # reports ignore nulls and drop groups left empty.
+            return log.select(*[F.when(F.col("_valid"), F.col(c)).alias(c) for c in columns])
         kept = (log.groupBy(*LINE_KEY, *columns).agg(F.max("_valid").alias("_valid"))
                 .where("_valid"))
         return kept.select(*columns)
@@ -245,8 +250,8 @@ def page_views_below_status(lines: DataFrame, max_status: int = 399) -> DataFram
 
 def unique_ips_by_url(lines: DataFrame) -> DataFrame:
     """Distinct client address texts per URL."""
-    return agg.group_distinct(valid_requests(lines, ["url", "remote_addr"], once=False),
-                              ["url"], "remote_addr", "unique_ips")
+    return agg.distinct_where(valid_requests(lines, ["url", "remote_addr"], once=False),
+                              ["url"], "remote_addr", F.lit(True), "unique_ips")
 
 
 def unique_ips_by_url_running(lines: DataFrame) -> DataFrame:
@@ -286,8 +291,8 @@ def unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
 def unique_ips_by_referrer_running(lines: DataFrame) -> DataFrame:
     """Running distinct addresses over referring domains in byte order."""
     rows = valid_requests(lines, ["referrer_domain", "remote_addr"], once=False)
-    return agg.running_distinct(rows.where(_referred()), "referrer_domain", "remote_addr",
-                                "unique_ips")
+    return agg.running_distinct(rows, "referrer_domain", "remote_addr", "unique_ips",
+                                condition=_referred())
 
 
 def hits_by_referrer_domain(lines: DataFrame) -> DataFrame:
@@ -338,14 +343,16 @@ def top_clients(lines: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_unique_ips_by_url(lines: DataFrame) -> DataFrame:
     """Sketch estimate of distinct addresses per URL."""
-    return approx_distinct(valid_requests(lines, ["url", "remote_addr"], once=False),
-                           ["url"], "remote_addr", "unique_ips")
+    estimate = approx_distinct(valid_requests(lines, ["url", "remote_addr"], once=False),
+                               ["url"], "remote_addr", "unique_ips")
+    return estimate.where(F.col("unique_ips") > 0)
 
 
 def approx_unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
     rows = valid_requests(lines, ["referrer_domain", "remote_addr"], once=False)
-    return approx_distinct(rows.where(_referred()), ["referrer_domain"], "remote_addr",
-                           "unique_ips")
+    masked = rows.withColumn("remote_addr", F.when(_referred(), F.col("remote_addr")))
+    estimate = approx_distinct(masked, ["referrer_domain"], "remote_addr", "unique_ips")
+    return estimate.where(F.col("unique_ips") > 0)
 
 
 # ---------------------------------------------------------------- visits
@@ -368,10 +375,10 @@ def client_visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
     rows = valid_requests(lines, ["remote_addr", "time_local", "hour"], once=False)
     instant = F.unix_timestamp(F.try_to_timestamp(F.col("time_local"),
                                                   F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-    seconds = (rows.where(F.col("hour").isNotNull())
-               .select("remote_addr", instant.alias("ts"))
-               .where(F.col("ts").isNotNull())
-               .distinct()
+    timed = F.when(F.col("hour").isNotNull(), instant)
+    seconds = (rows.select("remote_addr", timed.alias("ts"))
+               .groupBy("remote_addr", "ts").agg(F.count("ts").alias("_n"))
+               .where(F.col("_n") > 0).drop("_n")
                .withColumn("block", F.floor(F.col("ts") / 3600)))
     in_block = Window.partitionBy("remote_addr", "block").orderBy("ts")
     blocks = seconds.groupBy("remote_addr", "block").agg(F.max("ts").alias("_last"))
