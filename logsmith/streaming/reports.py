@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logsmith.operators import aggregate as agg
 from logsmith.plans import geo, stations, weblog, words
+from logsmith.session import checkpoint_root
 from logsmith.streaming.tables import (current, start_appending, start_upserting,
                                        stream_line_table)
 
@@ -28,8 +29,17 @@ def unique_ips_by_url(lines: DataFrame) -> DataFrame:
 
 
 def hits_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Valid IPv4 requests per region; the range table is read and prepared once."""
-    return geo.hits_by_region(lines, ranges)
+    """Valid IPv4 requests per region; the range table is read and prepared once.
+
+    A static side of a stream is evaluated again in every micro-batch, so the
+    prepared ranges are checkpointed into the shared checkpoint folder when the
+    stream starts and each batch reads them from there.
+    """
+    checkpoint_root(lines.sparkSession)
+    prepared = geo.prepare_ip_ranges(ranges).checkpoint(eager=True)
+    rows = weblog.valid_requests(lines, ["ip_num"])
+    located = geo.with_region(rows, ranges, prepared=prepared)
+    return agg.count_present(located, ["region"], "region", "hits")
 
 
 @dataclass(frozen=True)
