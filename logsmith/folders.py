@@ -106,6 +106,7 @@ unique_ips_by_referrer_running = _log(weblog.unique_ips_by_referrer_running)
 hits_by_referrer_domain = _log(weblog.hits_by_referrer_domain)
 hits_by_status = _log(weblog.hits_by_status)
 hits_by_request = _log(weblog.hits_by_request)
+status_class_by_hour = _log(weblog.status_class_by_hour)
 bytes_by_hour = _log(weblog.bytes_by_hour)
 hits_by_url_and_hour = _log(weblog.hits_by_url_and_hour)
 unique_ips_by_hour = _log(weblog.unique_ips_by_hour)

@@ -305,6 +305,18 @@ def hits_by_status(lines: DataFrame) -> DataFrame:
     return agg.group_count(valid_requests(lines, ["status"]), ["status"], "hits")
 
 
+def status_class_by_hour(lines: DataFrame) -> DataFrame:
+    """Valid requests per wall-clock hour and status class ('2xx', '4xx', ...), the error curve.
+
+    The class is the status code's first digit followed by 'xx'; lines with a bad
+    time are dropped.
+    """
+    rows = valid_requests(lines, ["hour", "status"])
+    classed = rows.select("hour", F.concat(F.floor(F.col("status") / 100).cast("string"),
+                                           F.lit("xx")).alias("status_class"))
+    return agg.count_present(classed, ["hour", "status_class"], "hour", "hits")
+
+
 def hits_by_request(lines: DataFrame) -> DataFrame:
     """Valid requests per full request target, query string kept."""
     return agg.group_count(valid_requests(lines, ["request"]), ["request"], "hits")

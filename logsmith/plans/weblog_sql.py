@@ -125,3 +125,7 @@ ordered AS (
   FROM seconds)
 SELECT remote_addr, count(*) FILTER (WHERE prev IS NULL OR ts - prev > 1800) AS visits
 FROM ordered GROUP BY remote_addr"""
+
+STATUS_CLASS_BY_HOUR_SQL = _W + """
+SELECT hour, CAST(status // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS hits
+FROM valid_log WHERE hour IS NOT NULL GROUP BY ALL"""

@@ -31,8 +31,13 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     Large inputs have many splits and are left as they are.
     """
     lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # A Spark Connect session has no RDD view; read the table as it is.
+        return lines
+    if splits < cores:
         return lines.repartition(cores, *LINE_KEY)
     return lines
 
