@@ -115,6 +115,7 @@ top_clients = _log(weblog.top_clients)
 approx_unique_ips_by_url = _log(weblog.approx_unique_ips_by_url)
 approx_unique_ips_by_referrer = _log(weblog.approx_unique_ips_by_referrer)
 client_visits = _log(weblog.client_visits)
+bounce_rate_by_url = _log(weblog.bounce_rate_by_url)
 address_numbers = _log(geo.address_numbers)
 lenient_address_numbers = _log(geo.lenient_address_numbers)
 

@@ -78,7 +78,7 @@ def _line_fields(lines: DataFrame, fields: list[str]) -> tuple[DataFrame, Column
 
 
 def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | None = None,
-                   once: bool = True) -> DataFrame:
+                   once: bool = True, with_line_key: bool = False) -> DataFrame:
     """Valid lines, once each, with only ``columns`` (fields or derived keys).
 
     Only the fields a report needs are extracted, each line is matched once, and
@@ -110,7 +110,7 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
             return log.select(*[F.when(F.col("_valid"), F.col(c)).alias(c) for c in columns])
         kept = (log.groupBy(*LINE_KEY, *columns).agg(F.max("_valid").alias("_valid"))
                 .where("_valid"))
-        return kept.select(*columns)
+        return kept.select(*(LINE_KEY if with_line_key else []), *columns)
     value = F.col("value")
     log = lines.where(al.is_access_line(value))
     if len(fields) >= 3:
@@ -124,7 +124,8 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
     log = log.withColumns({c: derived[c] for c in columns if c in derived})
     if not once:
         return log.select(*columns)
-    return distinct_lines(log.select(*LINE_KEY, *columns)).select(*columns)
+    once_each = distinct_lines(log.select(*LINE_KEY, *columns))
+    return once_each if with_line_key else once_each.select(*columns)
 
 
 # ---------------------------------------------------------------- derived columns and filters
@@ -372,33 +373,77 @@ def approx_unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
 VISIT_GAP_SECONDS = 30 * 60
 
 
-def client_visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Visits per client address: a visit ends after ``gap_seconds`` without a request.
+def _request_instant() -> Column:
+    """The request time as epoch seconds (the logged zone offset applied)."""
+    return F.unix_timestamp(F.try_to_timestamp(F.col("time_local"),
+                                               F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
 
-    Request times are real instants (the logged zone offset applied), from valid
-    lines with a good time. Each client's timeline is cut into hour blocks so
-    that a hot client (a crawler) never lands in one task whole: within a block
-    the distinct request seconds (at most 3,600) are ordered by a window, and
-    the first request of a block looks back to the latest request of the
-    client's previous block, found with a window over the client's blocks.
+
+def visit_starts(seconds: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Flag (``_start``) each distinct (remote_addr, ts) second that begins a visit.
+
+    A second begins a visit when the client's previous request second is more
+    than ``gap_seconds`` earlier, or there is none. Each client's timeline is
+    cut into hour blocks so that a hot client (a crawler) never lands in one
+    task whole: within a block the distinct seconds (at most 3,600) are ordered
+    by a window, and the first second of a block looks back to the latest
+    second of the client's previous block, found with a window over the
+    client's blocks.
     """
     from pyspark.sql import Window
 
-    rows = valid_requests(lines, ["remote_addr", "time_local", "hour"], once=False)
-    instant = F.unix_timestamp(F.try_to_timestamp(F.col("time_local"),
-                                                  F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-    timed = F.when(F.col("hour").isNotNull(), instant)
-    seconds = (rows.select("remote_addr", timed.alias("ts"))
-               .groupBy("remote_addr", "ts").agg(F.count("ts").alias("_n"))
-               .where(F.col("_n") > 0).drop("_n")
-               .withColumn("block", F.floor(F.col("ts") / 3600)))
+    seconds = seconds.withColumn("block", F.floor(F.col("ts") / 3600))
     in_block = Window.partitionBy("remote_addr", "block").orderBy("ts")
     blocks = seconds.groupBy("remote_addr", "block").agg(F.max("ts").alias("_last"))
     before = blocks.select(
         "remote_addr", "block",
         F.lag("_last").over(Window.partitionBy("remote_addr").orderBy("block")).alias("_prev"))
     previous = F.coalesce(F.lag("ts").over(in_block), F.col("_prev"))
-    starts = (seconds.join(before, ["remote_addr", "block"])
-              .select("remote_addr",
-                      (previous.isNull() | (F.col("ts") - previous > gap_seconds)).alias("_start")))
+    return (seconds.join(before, ["remote_addr", "block"])
+            .select("remote_addr", "ts",
+                    (previous.isNull() | (F.col("ts") - previous > gap_seconds)).alias("_start")))
+
+
+def _request_seconds(lines: DataFrame) -> DataFrame:
+    """Distinct (remote_addr, ts) request seconds of valid lines with a good time."""
+    rows = valid_requests(lines, ["remote_addr", "time_local", "hour"], once=False)
+    timed = F.when(F.col("hour").isNotNull(), _request_instant())
+    return (rows.select("remote_addr", timed.alias("ts"))
+            .groupBy("remote_addr", "ts").agg(F.count("ts").alias("_n"))
+            .where(F.col("_n") > 0).drop("_n"))
+
+
+def client_visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits per client address: a visit ends after ``gap_seconds`` without a request.
+
+    Request times are real instants (the logged zone offset applied), from valid
+    lines with a good time; see :func:`visit_starts` for how hot clients are split.
+    """
+    starts = visit_starts(_request_seconds(lines), gap_seconds)
     return starts.groupBy("remote_addr").agg(F.count_if("_start").alias("visits"))
+
+
+def bounce_rate_by_url(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits entering at each URL, those with a single request, and their share.
+
+    Visits are as in :func:`client_visits`. A visit's number is the running
+    count of visit starts over the client's seconds (range-partitioned, so a
+    crawler is numbered by many tasks); each request (each line once) takes the
+    number of its second. The entry URL is that of the visit's first request
+    (by time, then file and offset); a visit with exactly one request bounces.
+    """
+    starts = visit_starts(_request_seconds(lines), gap_seconds)
+    numbered = agg.prefix_sum(starts, "ts", F.col("_start").cast("bigint"), "_visit",
+                              group=["remote_addr"])
+    requests = (valid_requests(lines, ["remote_addr", "time_local", "hour", "url"],
+                               with_line_key=True)
+                .select("remote_addr", "url", "file", "line_offset",
+                        F.when(F.col("hour").isNotNull(), _request_instant()).alias("ts")))
+    in_visits = requests.join(numbered.select("remote_addr", "ts", "_visit"), ["remote_addr", "ts"])
+    first = F.struct("ts", "file", "line_offset", "url")
+    visits = in_visits.groupBy("remote_addr", "_visit").agg(
+        F.min(first).alias("_first"), F.count(F.lit(1)).alias("_requests"))
+    return (visits.groupBy(F.col("_first.url").alias("url"))
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.count_if(F.col("_requests") == 1).alias("bounces"))
+            .withColumn("bounce_rate", F.col("bounces") / F.col("entries")))
