@@ -157,6 +157,7 @@ approx_unique_users_by_station = _positions(stations.approx_unique_users_by_stat
 stations_per_user = _positions(stations.stations_per_user)
 top_stations_per_user = _positions(stations.top_stations_per_user)
 records_by_status = _positions(stations.records_by_status)
+handovers_by_station_pair = _positions(stations.handovers_by_station_pair)
 
 
 def sessions_by_host(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,5 +112,37 @@ __all__ = [
     "read_station_positions", "read_station_traffic", "positions_by_station_hour",
     "unique_users_by_station", "approx_unique_users_by_station", "stations_per_user",
     "top_stations_per_user", "sessions_by_host", "records_by_status",
-    "active_users_by_hour", "station_rejects",
+    "active_users_by_hour", "station_rejects", "handovers_by_station_pair",
 ]
+
+
+def handovers_by_station_pair(pos_lines: DataFrame) -> DataFrame:
+    """Moves from one station to another between a user's consecutive records of a day.
+
+    Records are ordered by time, then file and offset; a move is counted for
+    each consecutive pair on the same day whose stations differ, per ordered
+    (from_loc, to_loc) pair. A user-day is split into hour blocks: the next
+    record is found by a window inside the block, and the last record of a
+    block looks ahead to the first record of the day's next non-empty block.
+    """
+    from pyspark.sql import Window
+
+    recs = (read_station_positions(pos_lines)
+            .where(F.col("imsi").isNotNull() & F.col("loc").isNotNull() & F.col("ts").isNotNull())
+            .select("imsi", "loc", "ts", "file", "line_offset",
+                    F.to_date("ts").alias("_day"), F.hour("ts").alias("_block")))
+    order = ["ts", "file", "line_offset"]
+    in_block = Window.partitionBy("imsi", "_day", "_block").orderBy(*order)
+    first = F.min(F.struct(*order, "loc")).alias("_first")
+    blocks = recs.groupBy("imsi", "_day", "_block").agg(first)
+    ahead = blocks.select(
+        "imsi", "_day", "_block",
+        F.lead("_first.loc").over(Window.partitionBy("imsi", "_day").orderBy("_block"))
+        .alias("_next_block_loc"))
+    moves = (recs.withColumn("_next_in_block", F.lead("loc").over(in_block))
+             .join(ahead, ["imsi", "_day", "_block"])
+             .select(F.col("loc").alias("from_loc"),
+                     F.coalesce("_next_in_block", "_next_block_loc").alias("to_loc")))
+    return agg.count_where(moves, ["from_loc", "to_loc"],
+                           F.col("to_loc").isNotNull() & (F.col("to_loc") != F.col("from_loc")),
+                           "handovers")

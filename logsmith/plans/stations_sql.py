@@ -53,3 +53,11 @@ ACTIVE_USERS_BY_HOUR_SQL = _PT + """
 , both_tables AS (SELECT imsi, ts FROM positions UNION ALL SELECT imsi, ts FROM traffic)
 SELECT date_trunc('hour', ts) AS hour, count(DISTINCT imsi) AS users FROM both_tables
 WHERE imsi IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
+
+HANDOVERS_BY_STATION_PAIR_SQL = _P + """
+, ordered AS (
+  SELECT loc AS from_loc,
+         lead(loc) OVER (PARTITION BY imsi, CAST(ts AS DATE) ORDER BY ts, file, line_offset) AS to_loc
+  FROM positions WHERE imsi IS NOT NULL AND loc IS NOT NULL AND ts IS NOT NULL)
+SELECT from_loc, to_loc, count(*) AS handovers FROM ordered
+WHERE to_loc IS NOT NULL AND to_loc <> from_loc GROUP BY ALL"""
