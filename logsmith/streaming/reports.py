@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsmith.operators import aggregate as agg
 from logsmith.plans import geo, stations, weblog, words
