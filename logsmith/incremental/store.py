@@ -1,39 +1,30 @@
 """A folder of committed versions of a stored table.
 
 Each run writes a complete new version, ``v=<n>/table`` plus ``v=<n>/files``
-(the log files processed so far), and commits it by creating ``v=<n>/_COMMITTED``
-last. Readers and later runs only use the newest committed version, so a run
-that stops midway leaves the stored table as it was.
+(the log files processed so far), and commits it last by appending the
+number n to the ``_commits`` dataset; an append becomes visible only when its
+write job commits. Readers and later runs use the newest committed version,
+so a run that stops midway leaves the stored table as it was. The next run
+writes the version after the newest committed one, replacing whatever an
+unfinished run left in that folder.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-MARKER = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _versions(spark: SparkSession, store: str) -> list[tuple[int, bool]]:
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            committed = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER))
-            found.append((int(name[2:]), committed))
-    return sorted(found)
+COMMITS = "_commits"
 
 
 def latest_version(spark: SparkSession, store: str) -> int | None:
-    committed = [v for v, ok in _versions(spark, store) if ok]
-    return committed[-1] if committed else None
+    """Number of the newest committed version, or None when nothing is committed."""
+    try:
+        commits = spark.read.schema("version bigint").parquet(f"{store}/{COMMITS}")
+        return commits.agg(F.max("version")).collect()[0][0]
+    except AnalysisException:
+        return None
 
 
 def read_latest(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
@@ -45,11 +36,11 @@ def read_latest(spark: SparkSession, store: str, part: str, schema: str) -> Data
 
 
 def commit(spark: SparkSession, store: str, parts: dict[str, DataFrame]) -> int:
-    """Write every part into a new version folder, then mark it committed."""
-    taken = [v for v, _ in _versions(spark, store)]
-    version = (taken[-1] + 1) if taken else 0
+    """Write every part into the next version folder, then record it as committed."""
+    latest = latest_version(spark, store)
+    version = 0 if latest is None else latest + 1
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{store}/v={version}/{name}")
-    fs, _ = _fs(spark, store)
-    fs.create(spark._jvm.org.apache.hadoop.fs.Path(f"{store}/v={version}/{MARKER}")).close()
+    (spark.createDataFrame([(version,)], "version bigint")
+     .write.mode("append").parquet(f"{store}/{COMMITS}"))
     return version

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,13 +62,12 @@ def current(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str)
     ``schema`` is the result's DDL (keys and values), used when no batch has
     produced rows yet.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path) or not [s for s in fs.listStatus(jvm_path)
-                                      if s.getPath().getName().startswith("batch_id=")]:
-        return spark.createDataFrame([], schema)
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
     values = [n for n in names if n not in keys]
-    changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(out_dir)
+    try:
+        changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(out_dir)
+        changes.limit(1).collect()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}") for v in values])

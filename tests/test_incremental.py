@@ -55,5 +55,10 @@ def test_uncommitted_version_is_ignored(spark):
         f"{target}/v=7/table")
     assert rows_of(runs.page_views_table(spark, target)) == committed
     assert store.latest_version(spark, target) == 0
+    # A run that wrote the next version's table but never committed it.
+    spark.createDataFrame([("/bogus", 99)], "url string, views bigint").write.parquet(
+        f"{target}/v=1/table")
+    assert rows_of(runs.page_views_table(spark, target)) == committed
     runs.update_page_views(lines, target)
+    assert store.latest_version(spark, target) == 1
     assert rows_of(runs.page_views_table(spark, target)) == committed
