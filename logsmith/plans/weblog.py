@@ -3,8 +3,9 @@
 Every report counts each (file, line_offset) once. The line is parsed and the
 report's own columns derived per row first; only then are copies dropped, so
 the deduplicating shuffle carries a few short columns instead of whole lines.
-Filters that only look at a line's own fields run before that shuffle too:
-copies are identical, so filtering before or after gives the same rows.
+Each line is matched against the log pattern once, and validity is read from
+that match. Conditions on derived columns are applied to aggregate outputs, so
+Catalyst cannot push them below the projection and match the line again.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ ENRICHED_COLUMNS = ["file", "line_offset", "remote_addr", "url", "hour", "bytes"
 def with_log_fields(lines: DataFrame, pattern: str = al.COMBINED_LOG_PATTERN) -> DataFrame:
     """Add ``valid`` and the ten log fields (null on invalid lines) to each row.
 
-    The pattern is tested once; matching lines are rewritten once into all
-    their groups, and each field reads its group.
+    Each line is rewritten once into all its groups; the shape of the result
+    says whether it matched, and each field reads its group.
     """
-    valid = F.coalesce(al.is_access_line(F.col("value"), pattern), F.lit(False))
-    groups = F.when(F.col("valid"), al.matched_groups(F.col("value"), pattern))
-    return (lines.withColumn("valid", valid).withColumn("_groups", groups)
-            .withColumns({n: al.group_field(F.col("_groups"), n) for n in al.ACCESS_LOG_FIELDS})
-            .drop("_groups"))
+    groups = al.matched_groups(F.col("value"), pattern)
+    fields = {n: F.when(F.col("valid"), al.group_field(F.col("_groups"), n))
+              for n in al.ACCESS_LOG_FIELDS}
+    return (lines.withColumn("_groups", groups)
+            .withColumn("valid", F.coalesce(al.groups_matched(F.col("_groups")), F.lit(False)))
+            .withColumns(fields).drop("_groups"))
 
 
 def with_log_keys(log: DataFrame) -> DataFrame:
@@ -208,8 +210,8 @@ def parse_access_log(lines: DataFrame, pattern: str = al.COMBINED_LOG_PATTERN) -
 
 def enrich_access_log(lines: DataFrame) -> DataFrame:
     """Every valid distinct line with the keys all log reports group by."""
-    log = with_log_keys(with_log_fields(lines)).where("valid")
-    return distinct_lines(log.select(*ENRICHED_COLUMNS))
+    keys = [c for c in ENRICHED_COLUMNS if c not in LINE_KEY]
+    return valid_requests(lines, keys, with_line_key=True).select(*ENRICHED_COLUMNS)
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:

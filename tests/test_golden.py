@@ -263,3 +263,16 @@ def test_dataframe_helpers_agree_with_reports(log):
     assert keys == ["/a.html", "/b", "/c"]
     texts = geo.with_ip_text(geo.with_ip_number(parsed.where("valid"))).select("remote_addr", "ip")
     assert {r.remote_addr: r.ip for r in texts.collect()}["1.0.0.1"] == "1.0.0.1"
+
+
+def test_values_holding_lf_use_the_per_group_path(lines_df):
+    # Made-up values for the test: a line table should never hold an LF, but the
+    # parser must still give the pattern's answer if one does.
+    good = '1.2.3.4 - - [18/Sep/2013:06:49:57 +0000] "GET /x HTTP/1.1" 200 5 "-" "a\nb"'
+    rows = [("f", 0, good), ("f", 1, "no\nmatch 200")]
+    parsed = {r.line_offset: r for r in weblog.parse_access_log(lines_df(rows)).collect()}
+    assert parsed[0].valid and parsed[0].http_user_agent == "a\nb" and parsed[0].status == 200
+    assert parsed[1].valid is False and parsed[1].status is None
+    got = {r.http_user_agent: r.hits for r in weblog.hits_by_user_agent(lines_df(rows)).collect()}
+    assert got == {"a\nb": 1}
+    assert as_dict(weblog.bytes_by_url(lines_df(rows))) == {"/x": 5}
