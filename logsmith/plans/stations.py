@@ -14,9 +14,14 @@ from logsmith.sources.records import (position_fields, read_station_positions,
                                       read_station_traffic, traffic_fields)
 
 
-def _positions(lines: DataFrame, columns, where=None, once=True) -> DataFrame:
-    """Position records with only ``columns``; ``once=False`` for set-valued reports."""
-    rows = position_fields(lines).where(F.col("value") != "")
+def _records(fields: DataFrame, columns, where=None, once=True) -> DataFrame:
+    """Typed records with only ``columns``; ``once=False`` for set-valued reports.
+
+    ``fields`` holds the per-line typed fields (empty lines are no records).
+    Copies of a line are dropped on the line key after projecting, so the
+    shuffle carries only the report's columns.
+    """
+    rows = fields.where(F.col("value") != "")
     if where is not None:
         rows = rows.where(where)
     if not once:
@@ -24,13 +29,12 @@ def _positions(lines: DataFrame, columns, where=None, once=True) -> DataFrame:
     return distinct_lines(rows.select(*LINE_KEY, *columns)).select(*columns)
 
 
+def _positions(lines: DataFrame, columns, where=None, once=True) -> DataFrame:
+    return _records(position_fields(lines), columns, where, once)
+
+
 def _traffic(lines: DataFrame, columns, where=None, once=True) -> DataFrame:
-    rows = traffic_fields(lines).where(F.col("value") != "")
-    if where is not None:
-        rows = rows.where(where)
-    if not once:
-        return rows.select(*columns)
-    return distinct_lines(rows.select(*LINE_KEY, *columns)).select(*columns)
+    return _records(traffic_fields(lines), columns, where, once)
 
 
 def positions_by_station_hour(pos_lines: DataFrame) -> DataFrame:
