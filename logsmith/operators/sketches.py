@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# HLL sketch size: 2^12 buckets give about 1.6% standard error, while small
-# groups stay in the sketch's exact list mode and cost a few bytes.
-HLL_LG_K = 12
+# HLL sketch size: 2^13 buckets give about 1.15% standard error, so a 10% error
+# is about nine standard errors even over millions of keys; small groups stay in
+# the sketch's list mode and cost a few bytes, and a full sketch is 8 KB.
+HLL_LG_K = 13
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, name: str,
