@@ -137,3 +137,43 @@ def flatten_rows(df: DataFrame, column: str) -> DataFrame:
     """Unnest an array-of-structs column into one row per element (other columns kept)."""
     others = [c for c in df.columns if c != column]
     return df.select(*others, F.inline(F.col(column)))
+
+
+def neighbours_in_order(df: DataFrame, order: Sequence, reach: str, start: str,
+                        partitions: int | None = None) -> DataFrame:
+    """Add ``_reach_before`` and ``_start_after`` for rows in a total ``order``.
+
+    ``_reach_before`` is the largest ``reach`` over all earlier rows and
+    ``_start_after`` the ``start`` of the next row (null at either end). Rows
+    are range-partitioned by the order and checkpointed with their partition
+    number; each partition is scanned by windows, and the maxima of earlier
+    partitions and the first row of the next non-empty partition (one row per
+    partition) complete the answer, so no task holds more than one range of
+    the order and nothing is copied.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(max(n, 1), *order)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    within = Window.partitionBy("_part").orderBy(*order)
+    local = ranged.select(
+        "*",
+        F.max(reach).over(within.rowsBetween(Window.unboundedPreceding, -1)).alias("_local_reach"),
+        F.lead(start).over(within).alias("_local_next"),
+        F.row_number().over(within).alias("_pos"))
+    firsts = (local.where(F.col("_pos") == 1)
+              .select("_part", F.col(start).alias("_first_start")))
+    maxima = local.groupBy("_part").agg(F.max(reach).alias("_part_reach"))
+    parts = Window.orderBy("_part")
+    # One row per non-empty partition: at most ``partitions`` rows.
+    edges = (maxima.join(firsts, "_part")
+             .select("_part",
+                     F.max("_part_reach").over(parts.rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("_earlier_reach"),
+                     F.lead("_first_start").over(parts).alias("_next_first")))
+    both = local.join(F.broadcast(edges), "_part")
+    return (both.withColumn("_reach_before", F.greatest("_local_reach", "_earlier_reach"))
+            .withColumn("_start_after", F.coalesce("_local_next", "_next_first"))
+            .drop("_part", "_local_reach", "_local_next", "_pos", "_earlier_reach", "_next_first"))

@@ -7,12 +7,12 @@ are rejected so that every address falls in at most one kept range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsmith.functions.ipv4 import ip_number, ip_text, lenient_octets, lenient_ip_number
 from logsmith.operators import aggregate as agg
-from logsmith.operators.rangejoin import bucket_ranges, locate
+from logsmith.operators.rangejoin import locate
 from logsmith.operators.sketches import approx_distinct
 from logsmith.operators.topk import top_k_per_group
 from logsmith.plans.weblog import valid_requests
@@ -30,11 +30,11 @@ def _region_label(country, area):
 def classify_ip_ranges(ranges: DataFrame) -> DataFrame:
     """Distinct range rows with numeric bounds and ``reason`` (null when kept).
 
-    Overlaps are found per /8 block: ranges that share an address share a
-    block, and within a block, ordered by begin, a range overlaps another when a
-    range before it reaches its begin or the next one begins inside it. A range
-    is checked in every block it touches (at most 256), so each window holds
-    one block's ranges.
+    Ranges that are neither malformed nor inverted are put in one total order
+    (by bounds, then text and labels). In that order a range overlaps another
+    exactly when some earlier range reaches its begin or the next range begins
+    inside it; both are found with a distributed scan over range partitions
+    (:func:`logsmith.operators.aggregate.neighbours_in_order`), with no copies.
     """
     rows = ranges.select(*RANGE_COLUMNS).distinct().withColumns({
         "begin_num": ip_number(F.col("begin_ip")),
@@ -43,22 +43,16 @@ def classify_ip_ranges(ranges: DataFrame) -> DataFrame:
     reason = (F.when(F.col("begin_num").isNull() | F.col("end_num").isNull(), "malformed")
               .when(F.col("begin_num") > F.col("end_num"), "inverted"))
     rows = rows.withColumn("reason", reason)
-    candidates = bucket_ranges(rows.where(F.col("reason").isNull()), shift=24)
     order = [F.col("begin_num"), F.col("end_num"), F.col("begin_ip"), F.col("end_ip"),
              F.col("country").asc_nulls_first(), F.col("area").asc_nulls_first()]
-    in_block = Window.partitionBy("bucket").orderBy(*order)
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = candidates.select(
+    scanned = agg.neighbours_in_order(rows.where(F.col("reason").isNull()), order,
+                                      "end_num", "begin_num")
+    overlap = ((F.col("_reach_before") >= F.col("begin_num"))
+               | (F.col("_start_after") <= F.col("end_num")))
+    checked = scanned.select(
         *RANGE_COLUMNS, "begin_num", "end_num",
-        ((F.max("end_num").over(before) >= F.col("begin_num"))
-         | (F.lead("begin_num").over(in_block) <= F.col("end_num"))).alias("_hit"),
-    )
-    checked = (flagged.groupBy(*RANGE_COLUMNS, "begin_num", "end_num")
-               .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_overlap"))
-               .select(*RANGE_COLUMNS, "begin_num", "end_num",
-                       F.when(F.col("_overlap"), F.lit("overlap")).alias("reason")))
-    rejected_early = rows.where(F.col("reason").isNotNull())
-    return rejected_early.unionByName(checked)
+        F.when(F.coalesce(overlap, F.lit(False)), F.lit("overlap")).alias("reason"))
+    return rows.where(F.col("reason").isNotNull()).unionByName(checked)
 
 
 def prepare_ip_ranges(ranges: DataFrame) -> DataFrame:
