@@ -105,3 +105,25 @@ def test_grouped_prefix_sum_with_a_hot_group(spark):
         for i, off in enumerate(sorted(o for f, o in rows if f == name)):
             expected[(name, off)] = i + 1
     assert got == expected
+
+
+def test_neighbours_in_order_brute_force(spark):
+    from logsmith.operators.aggregate import neighbours_in_order
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(500):
+        begin = rnd.randint(0, 5000)
+        rows.append((begin, begin + rnd.randint(0, 40), f"t{i % 7}", None if i % 5 else "x"))
+    rows += rows[:3]  # equal rows sort next to each other
+    df = spark.createDataFrame(rows, "b bigint, e bigint, label string, note string")
+    order = [F.col("b"), F.col("e"), F.col("label"), F.col("note").asc_nulls_first()]
+    got = sorted((r.b, r.e, r.label, r.note, r._reach_before, r._start_after)
+                 for r in neighbours_in_order(df, order, "e", "b", partitions=9).collect())
+    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3] is not None, r[3] or ""))
+    expected = []
+    for i, r in enumerate(ordered):
+        reach = max((o[1] for o in ordered[:i]), default=None)
+        after = ordered[i + 1][0] if i + 1 < len(ordered) else None
+        expected.append((r[0], r[1], r[2], r[3], reach, after))
+    assert got == sorted(expected)
