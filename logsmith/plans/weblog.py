@@ -188,11 +188,15 @@ def ingest_access_lines(lines: DataFrame) -> DataFrame:
 
     ``day`` is the trailing yyyyMMdd of the file name. ``line_no`` is the 1-based
     rank of the line's offset in its file, a running count per file over
-    range-partitioned lines, so one very large file is numbered by many tasks.
+    range-partitioned line keys, so one very large file is numbered by many
+    tasks. Only the keys are numbered (and checkpointed); the numbers are then
+    joined back to the lines, so the line text is shuffled once.
     """
     once = distinct_lines(lines)
     day_text = F.regexp_extract("file", r"([0-9]{8})$", 1)
-    numbered = agg.prefix_sum(once, "line_offset", F.lit(1), "line_no", group=["file"])
+    keys = once.select(*LINE_KEY)
+    numbers = agg.prefix_sum(keys, "line_offset", F.lit(1), "line_no", group=["file"])
+    numbered = once.join(numbers, LINE_KEY)
     return numbered.select(
         "file", "line_offset", "value",
         F.try_to_date(F.when(day_text != "", day_text), "yyyyMMdd").alias("day"),
