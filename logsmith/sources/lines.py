@@ -57,11 +57,13 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"),
                    F.col("value")))
-    length = F.octet_length("value") + 1
-    ended = prefix_sum(raw, ["_block", "_seq"], length, "_end", group=["file"])
-    return ended.select(
-        "file", (F.col("_end") - F.octet_length("value") - 1).cast("bigint").alias("line_offset"),
-        "value")
+    # Only the keys and lengths are numbered (and checkpointed); the offsets are
+    # joined back to the lines, whose ids are the same on every read of a split.
+    keys = raw.select("file", "_block", "_seq", (F.octet_length("value") + 1).alias("_len"))
+    ends = prefix_sum(keys, ["_block", "_seq"], "_len", "_end", group=["file"])
+    offsets = ends.select("file", "_block", "_seq",
+                          (F.col("_end") - F.col("_len")).cast("bigint").alias("line_offset"))
+    return raw.join(offsets, ["file", "_block", "_seq"]).select("file", "line_offset", "value")
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
