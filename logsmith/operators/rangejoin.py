@@ -24,8 +24,7 @@ def bucket_ranges(ranges: DataFrame, begin: str = "begin_num", end: str = "end_n
                   shift: int = 16) -> DataFrame:
     """One row per (range, block it touches), with the block in ``bucket``.
 
-    Blocks are 2^shift addresses wide: /16 blocks (shift 16) for the lookup,
-    /8 blocks (shift 24) where only overlaps between ranges are looked for.
+    Blocks are 2^shift addresses wide; the lookup uses /16 blocks (shift 16).
     """
     first, last = F.shiftright(F.col(begin), shift), F.shiftright(F.col(end), shift)
     return ranges.withColumn("bucket", F.explode(F.sequence(first, last)))
