@@ -55,3 +55,28 @@ def test_stream_survives_restarts_and_redelivery(spark):
 def test_empty_result_table_has_schema(spark):
     table = reports.report_table(spark, "hits_by_hour", tempfile.mkdtemp() + "/none")
     assert table.columns == ["hour", "hits"] and table.count() == 0
+
+
+def test_station_load_stream_counts_late_and_repeated_records(spark):
+    from logsmith.plans import stations
+
+    work = tempfile.mkdtemp(prefix="stream-pos-")
+    landing, out, ckpt = (f"{work}/{d}" for d in ("landing", "out", "ckpt"))
+    # Made-up position records for the test: day two's file carries a late record of day one
+    # and repeats a line of day one's file.
+    day1 = [("bs/pos-20251029.tsv", i * 60, f"000000000{i % 2}\t1\t0\t0000000{i % 3}\t"
+             f"2025-10-29 0{i % 4}:1{i}:00") for i in range(6)]
+    day2 = [("bs/pos-20251030.tsv", 0, "0000000001\t1\t0\t00000002\t2025-10-29 03:59:59"),
+            ("bs/pos-20251030.tsv", 60, "0000000001\t1\t0\t00000002\t2025-10-30 00:00:00"),
+            day1[2]]
+    every = []
+    for step, rows in enumerate([day1, day2, []]):
+        if rows:
+            every += rows
+            _land(spark, landing, f"b{step}", rows)
+        query = reports.start_report_stream(spark, "positions_by_station_hour", f"{landing}/*",
+                                            out, ckpt, available_now=True)
+        query.awaitTermination()
+    batch = spark.createDataFrame(every, "file string, line_offset bigint, value string")
+    assert rows_of(reports.report_table(spark, "positions_by_station_hour", out)) == rows_of(
+        stations.positions_by_station_hour(batch))
