@@ -80,3 +80,24 @@ def test_station_load_stream_counts_late_and_repeated_records(spark):
     batch = spark.createDataFrame(every, "file string, line_offset bigint, value string")
     assert rows_of(reports.report_table(spark, "positions_by_station_hour", out)) == rows_of(
         stations.positions_by_station_hour(batch))
+
+
+def test_word_count_stream_with_redelivered_lines(spark):
+    from logsmith.plans import words
+
+    work = tempfile.mkdtemp(prefix="stream-words-")
+    landing, out, ckpt = (f"{work}/{d}" for d in ("landing", "out", "ckpt"))
+    first = [("corpus/a.txt", 0, "the cat\tthe"), ("corpus/a.txt", 12, ""),
+             ("corpus/a.txt", 13, "Café\x0bbar the")]
+    second = [("corpus/b.txt", 0, " the  dog "), first[0]]
+    every = []
+    for step, rows in enumerate([first, second]):
+        every += rows
+        _land(spark, landing, f"w{step}", rows)
+        query = reports.start_report_stream(spark, "word_count", f"{landing}/*", out, ckpt,
+                                            available_now=True)
+        query.awaitTermination()
+    batch = spark.createDataFrame(every, "file string, line_offset bigint, value string")
+    assert rows_of(reports.report_table(spark, "word_count", out)) == rows_of(
+        words.word_count(batch))
+    assert dict(rows_of(reports.report_table(spark, "word_count", out)).keys())["the"] == 4
