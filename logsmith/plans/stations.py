@@ -137,14 +137,16 @@ def handovers_by_station_pair(pos_lines: DataFrame) -> DataFrame:
                     F.to_date("ts").alias("_day"), F.hour("ts").alias("_block")))
     order = ["ts", "file", "line_offset"]
     in_block = Window.partitionBy("imsi", "_day", "_block").orderBy(*order)
-    first = F.min(F.struct(*order, "loc")).alias("_first")
-    blocks = recs.groupBy("imsi", "_day", "_block").agg(first)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both windows share the block partitioning and order, so one sort serves them.
+    scanned = recs.select("*", F.lead("loc").over(in_block).alias("_next_in_block"),
+                          F.first("loc").over(whole_block).alias("_first_loc"))
+    blocks = scanned.select("imsi", "_day", "_block", "_first_loc").distinct()
     ahead = blocks.select(
         "imsi", "_day", "_block",
-        F.lead("_first.loc").over(Window.partitionBy("imsi", "_day").orderBy("_block"))
+        F.lead("_first_loc").over(Window.partitionBy("imsi", "_day").orderBy("_block"))
         .alias("_next_block_loc"))
-    moves = (recs.withColumn("_next_in_block", F.lead("loc").over(in_block))
-             .join(ahead, ["imsi", "_day", "_block"])
+    moves = (scanned.join(ahead, ["imsi", "_day", "_block"])
              .select(F.col("loc").alias("from_loc"),
                      F.coalesce("_next_in_block", "_next_block_loc").alias("to_loc")))
     return agg.count_where(moves, ["from_loc", "to_loc"],
