@@ -445,11 +445,19 @@ def bounce_rate_by_url(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -
                                with_line_key=True)
                 .select("remote_addr", "url", "file", "line_offset",
                         F.when(F.col("hour").isNotNull(), _request_instant()).alias("ts")))
-    in_visits = requests.join(numbered.select("remote_addr", "ts", "_visit"), ["remote_addr", "ts"])
-    first = F.struct("ts", "file", "line_offset", "url")
-    visits = in_visits.groupBy("remote_addr", "_visit").agg(
-        F.min(first).alias("_first"), F.count(F.lit(1)).alias("_requests"))
-    return (visits.groupBy(F.col("_first.url").alias("url"))
+    from pyspark.sql import Window
+
+    in_visits = requests.join(numbered.select("remote_addr", "ts", "_visit", "_start"),
+                              ["remote_addr", "ts"])
+    sizes = in_visits.groupBy("remote_addr", "_visit").agg(F.count(F.lit(1)).alias("_requests"))
+    # The entry request lies in the visit's first second: order only that second's
+    # requests (a handful per client) by file and offset and keep the first.
+    first_second = Window.partitionBy("remote_addr", "_visit").orderBy("file", "line_offset")
+    entries = (in_visits.where("_start")
+               .withColumn("_pos", F.row_number().over(first_second))
+               .where(F.col("_pos") == 1).select("remote_addr", "_visit", "url"))
+    visits = entries.join(sizes, ["remote_addr", "_visit"])
+    return (visits.groupBy("url")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.count_if(F.col("_requests") == 1).alias("bounces"))
             .withColumn("bounce_rate", F.col("bounces") / F.col("entries")))
