@@ -3,11 +3,11 @@
     python -m logsmith REPORT INPUT OUTPUT [--raw-logs GLOB] [--master URL]
 
 INPUT is a folder holding the input tables as Parquet files named after them
-(access_lines.parquet, ip_ranges.parquet, ...). With ``--raw-logs`` the access
-log is read from raw text files instead. Key/value reports are written as
+(access_lines.parquet, ip_ranges.parquet, ...). With ``--raw-logs`` the lines
+are read from raw text files instead; reports that cannot do so refuse it. Key/value reports are written as
 ``key<TAB>value`` lines ascending by key; the others as Parquet. The output
 folder must not exist yet, except for ``ingest_access_lines``, which replaces
-the day partitions it lands so that a rerun adds no rows.
+the day's files it lands so that a rerun adds no rows.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from logsmith import folders
 from logsmith.plans import report as kpi_report
-from logsmith.plans import weblog
+from logsmith.plans import geo, weblog, words
 from logsmith.session import build_session
 from logsmith.sources.lines import read_text_files
 from logsmith.sources.sinks import write_key_values
@@ -39,6 +41,20 @@ KEY_VALUE_REPORTS = {
 }
 
 
+RANGE_REPORTS = {"hits_by_region": geo.hits_by_region,
+                 "log_kpi_report": kpi_report.log_kpi_report}
+RAW_REPORTS = {*KEY_VALUE_REPORTS, "log_kpi_report", "ingest_access_lines"}
+
+
+def from_raw_files(report: str, lines: DataFrame, ranges: DataFrame | None) -> DataFrame:
+    """A report over lines read from raw text files."""
+    if report in RANGE_REPORTS:
+        return RANGE_REPORTS[report](lines, ranges)
+    if report == "word_count":
+        return words.word_count(lines, unique_lines=True)
+    return getattr(weblog, report)(lines)
+
+
 def available_reports() -> list[str]:
     return sorted(name for name, fn in vars(folders).items()
                   if inspect.isfunction(fn) and fn.__module__ == "logsmith.folders"
@@ -56,23 +72,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--raw-logs", help="read access logs from these raw text files")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     args = parser.parse_args(argv)
+    if args.raw_logs and args.report not in RAW_REPORTS:
+        parser.error(f"{args.report} cannot read raw files")
 
     spark = build_session(f"logsmith-{args.report}", master=args.master)
-    if args.raw_logs and args.report in KEY_VALUE_REPORTS and args.report not in (
-            "hits_by_region", "word_count"):
-        df = getattr(weblog, args.report)(read_text_files(spark, args.raw_logs))
-    elif args.report == "log_kpi_report":
-        df = folders.log_kpi_report(spark, args.input)
-        kpi_report.write_log_kpi_report(df, args.output)
-        return
+    if args.raw_logs:
+        df = from_raw_files(args.report, read_text_files(spark, args.raw_logs),
+                            folders.ip_ranges(spark, args.input)
+                            if args.report in RANGE_REPORTS else None)
     else:
         df = getattr(folders, args.report)(spark, args.input)
+    if args.report == "log_kpi_report":
+        kpi_report.write_log_kpi_report(df, args.output)
+        return
     if args.report in KEY_VALUE_REPORTS:
         key, value = KEY_VALUE_REPORTS[args.report]
         write_key_values(df, key, value, args.output)
     elif args.report == "ingest_access_lines":
-        # The landed lines are partitioned by day; rerunning over the same files adds nothing.
-        write_partitioned(df, args.output, "day")
+        # A run replaces only the files it lands, so other servers' lines of the day stay.
+        write_partitioned(df, args.output, "day", "file")
     else:
         write_new_table(df, args.output)
 

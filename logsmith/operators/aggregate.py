@@ -112,7 +112,8 @@ def running_distinct(df: DataFrame, key: str, value: str, name: str,
     rows = df.select(F.when(keep, F.col(key)).alias(key), F.when(keep, F.col(value)).alias(value))
     keys = (rows.groupBy(key).agg(F.count(key).alias("_rows"))
             .where(F.col("_rows") > 0).select(key))
-    firsts = (rows.groupBy(value).agg(F.min(key).alias(key), F.count(value).alias("_seen"))
+    # Distinct pairs first: that hashes, while the minimum of a string needs sorted rows.
+    firsts = (rows.distinct().groupBy(value).agg(F.min(key).alias(key), F.count(value).alias("_seen"))
               .where(F.col("_seen") > 0)
               .groupBy(key).agg(F.count(F.lit(1)).alias("_new")))
     per_key = keys.join(firsts, key, "left").fillna(0, subset=["_new"])

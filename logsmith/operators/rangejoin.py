@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 
 from logsmith.functions.ipv4 import slash16
 
-# Bucketed range rows allowed on the broadcast side of the lookup (about 100 bytes
-# each, so at most about 100 MB per executor). Above this the
-# lookup joins distinct addresses by block instead (a shuffle join whose largest
-# block holds at most 65,536 distinct addresses).
-BROADCAST_RANGE_ROWS = 1_000_000
-
 
 def bucket_ranges(ranges: DataFrame, begin: str = "begin_num", end: str = "end_num",
                   shift: int = 16) -> DataFrame:
@@ -30,34 +24,15 @@ def bucket_ranges(ranges: DataFrame, begin: str = "begin_num", end: str = "end_n
     return ranges.withColumn("bucket", F.explode(F.sequence(first, last)))
 
 
-def _lookup(df: DataFrame, ip: str, buckets: DataFrame, columns: list[str]) -> DataFrame:
+def locate(df: DataFrame, ip: str, ranges: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``columns`` of the range holding ``df[ip]`` (null when none holds it).
+
+    ``ranges`` must be disjoint with begin_num <= end_num. The join is the same for
+    every size and for streams; Spark picks its strategy from the measured sizes.
+    """
+    buckets = bucket_ranges(ranges.select("begin_num", "end_num", *columns))
     side = buckets.select("bucket", F.col("begin_num").alias("_begin"),
                           F.col("end_num").alias("_end"), *columns)
     cond = ((slash16(df[ip]) == side["bucket"])
             & (df[ip] >= side["_begin"]) & (df[ip] <= side["_end"]))
     return df.join(side, cond, "left").drop("bucket", "_begin", "_end")
-
-
-def locate(df: DataFrame, ip: str, ranges: DataFrame, columns: list[str],
-           range_rows_bound: int | None = None,
-           broadcast_rows: int = BROADCAST_RANGE_ROWS) -> DataFrame:
-    """Add ``columns`` of the range holding ``df[ip]`` (null when none holds it).
-
-    ``ranges`` must be disjoint with begin_num <= end_num. The bucketed table is
-    broadcast only when its size is proven under ``broadcast_rows``: disjoint
-    ranges add at most 65,535 block copies, so ``range_rows_bound`` (a known
-    upper bound on the number of ranges, such as the raw table's row count)
-    plus 65,536 bounds it. Without a bound the bucketed table is counted.
-    Otherwise the distinct addresses are looked up with a shuffle join on the
-    block and joined back.
-    """
-    buckets = bucket_ranges(ranges.select("begin_num", "end_num", *columns))
-    if range_rows_bound is not None:
-        size = range_rows_bound + 65_536
-    else:
-        size = buckets.count()
-    if size <= broadcast_rows:
-        return _lookup(df, ip, F.broadcast(buckets), columns)
-    addresses = df.select(ip).where(F.col(ip).isNotNull()).distinct()
-    found = _lookup(addresses, ip, buckets, columns)
-    return df.join(found, ip, "left")

@@ -117,14 +117,12 @@ def with_region(df: DataFrame, ranges: DataFrame, ip: str = "ip_num",
     """Add country, area and region of the kept range holding ``ip``.
 
     ``ranges`` is the raw range table; it is prepared here unless ``prepared``
-    is given. Its row count bounds the number of kept ranges, which proves the
-    lookup table small enough to broadcast (for Parquet the count comes from
-    file metadata). An address in no kept range is 'unknown'; a null address
+    is given. An address in no kept range is 'unknown'; a null address
     gets a null region (it never matches the join), so reports can drop it
     after aggregating.
     """
     kept = prepared if prepared is not None else prepare_ip_ranges(ranges)
-    located = locate(df, ip, kept, REGION_COLUMNS, range_rows_bound=ranges.count())
+    located = locate(df, ip, kept, REGION_COLUMNS)
     region = F.when(F.col(ip).isNotNull(), F.coalesce(F.col("region"), F.lit("unknown")))
     return located.withColumn("region", region)
 

@@ -21,25 +21,8 @@ LINE_KEY = ["file", "line_offset"]
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table with the declared line schema (nothing inferred).
-
-    The per-line work (pattern matching, field extraction) is CPU-bound. When the
-    files yield fewer splits than the cluster has cores (a small table, or one
-    large row group), the lines are hash-partitioned by their line key first so
-    that every core parses. That partitioning also satisfies the later
-    deduplication on the line key, which then needs no exchange of its own.
-    Large inputs have many splits and are left as they are.
-    """
-    lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # A Spark Connect session has no RDD view; read the table as it is.
-        return lines
-    if splits < cores:
-        return lines.repartition(cores, *LINE_KEY)
-    return lines
+    """Read a Parquet line table with the declared line schema (nothing inferred)."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -49,6 +32,9 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     in its file, plus one LF per line. Lines are ordered within their file by
     split start and read order, and the running total is computed per file
     over range-partitioned lines, so a very large file is handled by many tasks.
+    The text is read once and travels with its number, so later changes to how
+    files are split cannot lose a line. Invalid UTF-8 is repaired after the
+    bytes have been counted.
     """
     from logsmith.operators.aggregate import prefix_sum
 
@@ -56,14 +42,10 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
            .select(F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"),
-                   F.col("value")))
-    # Only the keys and lengths are numbered (and checkpointed); the offsets are
-    # joined back to the lines, whose ids are the same on every read of a split.
-    keys = raw.select("file", "_block", "_seq", (F.octet_length("value") + 1).alias("_len"))
-    ends = prefix_sum(keys, ["_block", "_seq"], "_len", "_end", group=["file"])
-    offsets = ends.select("file", "_block", "_seq",
-                          (F.col("_end") - F.col("_len")).cast("bigint").alias("line_offset"))
-    return raw.join(offsets, ["file", "_block", "_seq"]).select("file", "line_offset", "value")
+                   F.col("value"), (F.octet_length("value") + 1).alias("_len")))
+    return prefix_sum(raw, ["_block", "_seq"], "_len", "_end", group=["file"]).select(
+        "file", (F.col("_end") - F.col("_len")).cast("bigint").alias("line_offset"),
+        F.make_valid_utf8("value").alias("value"))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:

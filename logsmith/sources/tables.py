@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df`` partitioned by a column, replacing only the partitions it holds.
+def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df`` partitioned by columns, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun over the same input rewrite the
     same partitions with the same rows, so it adds nothing; partitions the run
     does not touch are left alone.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by).parquet(path))
+       .partitionBy(*partition_by).parquet(path))
 
 
 def write_new_table(df: DataFrame, path: str) -> None:

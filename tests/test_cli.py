@@ -36,3 +36,17 @@ def test_cli_writes_kpi_folders(data_dir, tmp_path):
     views = read_parts(os.path.join(out, "metric=page_views")).splitlines()
     keys = [line.split("\t")[0] for line in views]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+
+
+def test_cli_reads_raw_files_or_refuses(tmp_path, data_dir):
+    (tmp_path / "logs").mkdir()
+    # Made-up log line for the test.
+    (tmp_path / "logs" / "access.log-20251029").write_text(
+        '198.18.0.1 - - [29/Oct/2025:06:49:57 +0000] "GET /a HTTP/1.1" 200 5 "-" "ua"\n')
+    raw = ["--raw-logs", str(tmp_path / "logs")]
+    for report in ("hits_by_region", "word_count", "log_kpi_report", "ingest_access_lines"):
+        main([report, f"{data_dir}/sf0.001", str(tmp_path / report), *raw])
+    assert len(read_parts(tmp_path / "hits_by_region").splitlines()) == 1
+    assert '"GET\t1' in read_parts(tmp_path / "word_count")
+    with pytest.raises(SystemExit):
+        main(["top_words", f"{data_dir}/sf0.001", str(tmp_path / "no"), *raw])

@@ -35,17 +35,16 @@ def test_running_distinct_brute_force(spark):
     assert got == expected
 
 
-def test_range_lookup_without_broadcast_matches(spark):
+def test_range_lookup(spark):
     ranges = spark.createDataFrame(
         [(0, 65535 * 3, "wide"), (65535 * 3 + 1, 65535 * 3 + 10, "narrow"), (10 ** 9, 10 ** 9, "one")],
         "begin_num bigint, end_num bigint, label string")
     nums = [0, 65535, 65535 * 3, 65535 * 3 + 5, 65535 * 3 + 11, 10 ** 9, None, 4294967295]
     df = spark.createDataFrame([(n,) for n in nums], "ip bigint")
-    small = {r.ip: r.label for r in locate(df, "ip", ranges, ["label"]).collect()}
-    large = {r.ip: r.label for r in locate(df, "ip", ranges, ["label"], broadcast_rows=0).collect()}
+    found = {r.ip: r.label for r in locate(df, "ip", ranges, ["label"]).collect()}
     expected = {0: "wide", 65535: "wide", 65535 * 3: "wide", 65535 * 3 + 5: "narrow",
                 65535 * 3 + 11: None, 10 ** 9: "one", None: None, 4294967295: None}
-    assert small == expected and large == expected
+    assert found == expected
 
 
 def test_approx_distinct_within_ten_percent(spark, data_dir):

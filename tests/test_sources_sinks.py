@@ -45,9 +45,35 @@ def test_landing_twice_adds_no_rows(spark, lines_df):
             ("s/access.log-20251029", 0, "a"), ("s/access.log-20251030", 0, "c")]
     landed = weblog.ingest_access_lines(lines_df(rows))
     out = tempfile.mkdtemp(prefix="land-") + "/lines"
-    write_partitioned(landed, out, "day")
-    write_partitioned(landed, out, "day")
+    write_partitioned(landed, out, "day", "file")
+    write_partitioned(landed, out, "day", "file")
     back = spark.read.parquet(out)
     assert back.count() == 3
     assert sorted((r.file[-8:], r.line_no) for r in back.collect()) == [
         ("20251029", 1), ("20251029", 2), ("20251030", 1)]
+
+
+def test_landing_keeps_other_servers_of_the_day(spark, lines_df):
+    from logsmith.sources.tables import write_partitioned
+
+    out = tempfile.mkdtemp(prefix="land-") + "/lines"
+    for server in ("web1", "web2", "web2"):
+        rows = [(f"{server}/access.log-20251029", 0, server)]
+        write_partitioned(weblog.ingest_access_lines(lines_df(rows)), out, "day", "file")
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["web1", "web2"]
+
+
+def test_text_files_survive_a_change_of_split_settings(spark, tmp_path):
+    lines = [b"line %d" % i for i in range(5000)] + [b"broken \xff byte", b"after"]
+    (tmp_path / "a.log").write_bytes(b"\n".join(lines) + b"\n")
+    table = read_text_files(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = {r.line_offset: r.value for r in table.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    offset = 0
+    for line in lines:
+        assert rows.pop(offset) == line.decode("utf-8", "replace")
+        offset += len(line) + 1
+    assert not rows
