@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.plans import dwell, geo, stations, weblog, words
+from logsmith.plans import delivery, dwell, geo, links, stations, visits, weblog, words
 from logsmith.sources.lines import read_line_table
 from logsmith.sources.records import (read_dwell as _read_dwell,
                                       read_station_positions as _read_positions,
@@ -114,8 +114,13 @@ top_urls_by_hour = _log(weblog.top_urls_by_hour)
 top_clients = _log(weblog.top_clients)
 approx_unique_ips_by_url = _log(weblog.approx_unique_ips_by_url)
 approx_unique_ips_by_referrer = _log(weblog.approx_unique_ips_by_referrer)
-client_visits = _log(weblog.client_visits)
-bounce_rate_by_url = _log(weblog.bounce_rate_by_url)
+request_times_by_url = _log(weblog.request_times_by_url)
+client_visits = _log(visits.client_visits)
+visits_by_hour = _log(visits.visits_by_hour)
+bounce_rate_by_url = _log(visits.bounce_rate_by_url)
+visitor_retention = _log(visits.visitor_retention)
+page_rank = _log(links.page_rank)
+log_delivery_audit = _log(delivery.log_delivery_audit)
 address_numbers = _log(geo.address_numbers)
 lenient_address_numbers = _log(geo.lenient_address_numbers)
 
@@ -136,6 +141,7 @@ top_dwell_by_location = _dwell(dwell.top_dwell_by_location)
 max_dwell_by_time = _dwell(dwell.max_dwell_by_time)
 dwell_bags_by_location = _dwell(dwell.dwell_bags_by_location)
 total_dwell_by_location = _dwell(dwell.total_dwell_by_location)
+commuter_flows = _dwell(dwell.commuter_flows)
 
 
 def dwell_from_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +164,7 @@ stations_per_user = _positions(stations.stations_per_user)
 top_stations_per_user = _positions(stations.top_stations_per_user)
 records_by_status = _positions(stations.records_by_status)
 handovers_by_station_pair = _positions(stations.handovers_by_station_pair)
+station_load_forecast = _positions(stations.station_load_forecast)
 
 
 def sessions_by_host(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,6 +189,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count(text_lines(spark, folder), unique_lines=True)
 
 
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files hold each word, how often, and how strongly it marks the file."""
+    return words.word_index(text_lines(spark, folder), unique_lines=True)
+
+
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most frequent tokens of the corpus."""
     return words.top_words(text_lines(spark, folder), unique_lines=True)

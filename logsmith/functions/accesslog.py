@@ -15,10 +15,15 @@ _NS = r"[^ \t\n\x0B\f\r]"  # one non-whitespace character
 
 # The combined log format: addr ident user [time] "method target protocol" status bytes
 # "referer" "agent", optionally followed by more text (for example a request time).
-COMBINED_LOG_PATTERN = (
+_FIELDS = (
     rf'^({_NS}+) {_NS}+ ({_NS}+) \[([^\]]*)\] "({_NS}+) ({_NS}+)(?: ({_NS}+))?" '
-    rf'([0-9]{{3}}) ({_NS}+) "([^"]*)" "([^"]*)"(?: [^\n\r]*)?\z'
+    rf'([0-9]{{3}}) ({_NS}+) "([^"]*)" "([^"]*)"'
 )
+COMBINED_LOG_PATTERN = _FIELDS + r"(?: [^\n\r]*)?\z"
+
+# A line that ends in the seconds the server took to answer, such as 0.123.
+TIMED_LINE_PATTERN = _FIELDS + r" ([0-9]+\.[0-9]+)\z"
+REQUEST_TIME_GROUP = 11
 
 # Capture group of each field in COMBINED_LOG_PATTERN.
 ACCESS_LOG_FIELDS = {
@@ -129,6 +134,21 @@ def hour_of(time_local: Column) -> Column:
     return F.when(shape_ok, F.when(real, key))
 
 
+def instant_of(time_local: Column, hour: Column) -> Column:
+    """Epoch seconds of a log time whose ``hour`` key is known (null where that is null).
+
+    The written offset is taken as it stands, also one that no time zone has.
+    """
+    def number(text: Column, start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("bigint")
+
+    date = F.make_date(*[number(hour, *at).cast("int") for at in ((1, 4), (5, 2), (7, 2))])
+    clock = (number(hour, 9, 2) * 3600 + number(time_local, 16, 2) * 60 + number(time_local, 19, 2))
+    offset = number(time_local, 23, 2) * 3600 + number(time_local, 25, 2) * 60
+    sign = F.when(F.substring(time_local, 22, 1) == "-", -1).otherwise(1)
+    return F.unix_date(date).cast("bigint") * 86400 + clock - sign * offset
+
+
 def bytes_of(body_bytes_sent: Column) -> Column:
     """Response size as a 64-bit integer: optional sign then ASCII digits, else null."""
     return F.when(

@@ -88,3 +88,26 @@ def dwell_from_positions(positions: DataFrame) -> DataFrame:
     return (stays.groupBy("imsi", "loc", day_part(F.col("ts")).alias("time"), "_day")
             .agg(F.sum("_secs").cast("double").alias("timelength"))
             .select("imsi", "loc", "time", "timelength"))
+
+
+def unnest_bags(bags: DataFrame) -> DataFrame:
+    """Flat records from bags of them: one row per element, with its place from 1."""
+    return bags.select("imsi", "loc", F.posexplode("records").alias("_place", "_record")).select(
+        "imsi", "loc", (F.col("_place") + 1).alias("position"), "_record.time", "_record.timelength")
+
+
+def commuter_flows(lines: DataFrame, night: str = "00-09", day: str = "09-17") -> DataFrame:
+    """Users per pair of the stations where they spend most of the night and of the day.
+
+    Stays are summed per user, day-part and station and compared to the thousandth; of
+    equal sums the smallest station wins. Users need records in both parts.
+    """
+    records = read_dwell(lines).where(F.col("time").isin(night, day))
+    totals = (records.groupBy("imsi", "time", "loc")
+              .agg(F.sum("timelength").alias("_total"), F.count("timelength").alias("_n"))
+              .where((F.col("_n") > 0) & F.col("imsi").isNotNull() & F.col("loc").isNotNull()))
+    longest = top_k_per_group(totals, ["imsi", "time"],
+                              [F.round("_total", 3).desc(), F.col("loc").asc()], 1)
+    nights = longest.where(F.col("time") == night).select("imsi", F.col("loc").alias("night_loc"))
+    days = longest.where(F.col("time") == day).select("imsi", F.col("loc").alias("day_loc"))
+    return agg.group_count(nights.join(days, "imsi"), ["night_loc", "day_loc"], "users")

@@ -32,3 +32,13 @@ SELECT imsi, loc,
             ORDER BY timelength DESC NULLS LAST, time ASC NULLS LAST) AS records,
        count(*) AS n
 FROM dwell GROUP BY imsi, loc"""
+
+COMMUTER_FLOWS_SQL = "WITH " + DWELL_CTE + """,
+totals AS (
+  SELECT imsi, time, loc, round(sum(timelength), 3) AS total FROM dwell
+  WHERE imsi IS NOT NULL AND loc IS NOT NULL AND timelength IS NOT NULL
+    AND time IN ('00-09', '09-17') GROUP BY imsi, time, loc),
+best AS (
+  SELECT * FROM totals QUALIFY row_number() OVER (PARTITION BY imsi, time ORDER BY total DESC, loc) = 1)
+SELECT n.loc AS night_loc, d.loc AS day_loc, count(*) AS users
+FROM best n JOIN best d ON n.imsi = d.imsi AND n.time = '00-09' AND d.time = '09-17' GROUP BY ALL"""

@@ -9,6 +9,7 @@ from logsmith.functions.records import hour_start
 from logsmith.operators import aggregate as agg
 from logsmith.operators.sketches import approx_distinct
 from logsmith.operators.topk import top_k_per_group
+from logsmith.session import checkpoint_root
 from logsmith.sources.lines import LINE_KEY, distinct_lines
 from logsmith.sources.records import (position_fields, read_station_positions,
                                       read_station_traffic, traffic_fields)
@@ -152,3 +153,28 @@ def handovers_by_station_pair(pos_lines: DataFrame) -> DataFrame:
     return agg.count_where(moves, ["from_loc", "to_loc"],
                            F.col("to_loc").isNotNull() & (F.col("to_loc") != F.col("from_loc")),
                            "handovers")
+
+
+def station_load_forecast(pos_lines: DataFrame) -> DataFrame:
+    """Position records per station and hour of the latest day, and what was to be expected.
+
+    The forecast is the station's mean count at that hour over all earlier days, hours
+    without records counting as 0. Stations without an earlier record have none.
+    """
+    checkpoint_root(pos_lines.sparkSession)
+    counts = positions_by_station_hour(pos_lines).withColumn("_day", F.to_date("hour")).checkpoint()
+    first, latest = counts.agg(F.min("_day"), F.max("_day")).first()
+    days = (latest - first).days if latest else 0
+    past = counts.where(F.col("_day") < F.lit(latest).cast("date"))
+    means = past.groupBy("loc", F.hour("hour").alias("_hour")).agg(
+        (F.sum("records") / F.lit(max(days, 1))).alias("_mean"))
+    hours = past.select("loc").distinct().select(
+        "loc", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour"))
+    now = counts.where(F.col("_day") == F.lit(latest).cast("date")).select(
+        "loc", F.hour("hour").alias("_hour"), "records")
+    day = F.lit(latest).cast("date")
+    return (hours.join(means, ["loc", "_hour"], "left").join(now, ["loc", "_hour"], "left")
+            .select("loc", F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), "_hour",
+                                                F.lit(0), F.lit(0)).alias("hour"),
+                    F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
+                    F.coalesce("_mean", F.lit(0.0)).alias("forecast")))

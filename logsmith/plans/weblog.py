@@ -194,7 +194,7 @@ def ingest_access_lines(lines: DataFrame) -> DataFrame:
     """
     once = distinct_lines(lines)
     day_text = F.regexp_extract("file", r"([0-9]{8})$", 1)
-    keys = once.select(*LINE_KEY)
+    keys = lines.select(*LINE_KEY).distinct()
     numbers = agg.prefix_sum(keys, "line_offset", F.lit(1), "line_no", group=["file"])
     numbered = once.join(numbers, LINE_KEY)
     return numbered.select(
@@ -360,6 +360,26 @@ def top_clients(lines: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.col("rank").cast("int"), "remote_addr", "hits")
 
 
+def request_times_by_url(lines: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile of the logged request time per URL, in seconds.
+
+    Only lines that end in a request time count. The percentiles come from a mergeable
+    summary of fixed size, so a URL with very many requests needs no sorted list; each is
+    one of the URL's own times, off by at most a thousandth of its requests in rank.
+    """
+    value = F.col("value")
+    rows = distinct_lines(lines.select(
+        *LINE_KEY, F.regexp_extract(value, al.TIMED_LINE_PATTERN, al.ACCESS_LOG_FIELDS["request"])
+        .alias("request"), F.regexp_extract(value, al.TIMED_LINE_PATTERN, al.REQUEST_TIME_GROUP)
+        .try_cast("double").alias("seconds")))
+    times = F.percentile_approx("seconds", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), 1000)
+    return (rows.groupBy(al.url_of(F.col("request")).alias("url"))
+            .agg(F.count("seconds").alias("timed"), times.alias("_times"))
+            .where(F.col("timed") > 0)
+            .select("url", "timed", *[F.get("_times", i).alias(name)
+                                      for i, name in enumerate(("p50", "p95", "p99"))]))
+
+
 def approx_unique_ips_by_url(lines: DataFrame) -> DataFrame:
     """Sketch estimate of distinct addresses per URL."""
     estimate = approx_distinct(valid_requests(lines, ["url", "remote_addr"], once=False),
@@ -372,92 +392,3 @@ def approx_unique_ips_by_referrer(lines: DataFrame) -> DataFrame:
     masked = rows.withColumn("remote_addr", F.when(_referred(), F.col("remote_addr")))
     estimate = approx_distinct(masked, ["referrer_domain"], "remote_addr", "unique_ips")
     return estimate.where(F.col("unique_ips") > 0)
-
-
-# ---------------------------------------------------------------- visits
-
-VISIT_GAP_SECONDS = 30 * 60
-
-
-def _request_instant() -> Column:
-    """The request time as epoch seconds (the logged zone offset applied)."""
-    return F.unix_timestamp(F.try_to_timestamp(F.col("time_local"),
-                                               F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-
-
-def visit_starts(seconds: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Flag (``_start``) each distinct (remote_addr, ts) second that begins a visit.
-
-    A second begins a visit when the client's previous request second is more
-    than ``gap_seconds`` earlier, or there is none. Each client's timeline is
-    cut into hour blocks so that a hot client (a crawler) never lands in one
-    task whole: within a block the distinct seconds (at most 3,600) are ordered
-    by a window, and the first second of a block looks back to the latest
-    second of the client's previous block, found with a window over the
-    client's blocks.
-    """
-    from pyspark.sql import Window
-
-    seconds = seconds.withColumn("block", F.floor(F.col("ts") / 3600))
-    in_block = Window.partitionBy("remote_addr", "block").orderBy("ts")
-    blocks = seconds.groupBy("remote_addr", "block").agg(F.max("ts").alias("_last"))
-    before = blocks.select(
-        "remote_addr", "block",
-        F.lag("_last").over(Window.partitionBy("remote_addr").orderBy("block")).alias("_prev"))
-    previous = F.coalesce(F.lag("ts").over(in_block), F.col("_prev"))
-    return (seconds.join(before, ["remote_addr", "block"])
-            .select("remote_addr", "ts",
-                    (previous.isNull() | (F.col("ts") - previous > gap_seconds)).alias("_start")))
-
-
-def _request_seconds(lines: DataFrame) -> DataFrame:
-    """Distinct (remote_addr, ts) request seconds of valid lines with a good time."""
-    rows = valid_requests(lines, ["remote_addr", "time_local", "hour"], once=False)
-    timed = F.when(F.col("hour").isNotNull(), _request_instant())
-    return (rows.select("remote_addr", timed.alias("ts"))
-            .groupBy("remote_addr", "ts").agg(F.count("ts").alias("_n"))
-            .where(F.col("_n") > 0).drop("_n"))
-
-
-def client_visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Visits per client address: a visit ends after ``gap_seconds`` without a request.
-
-    Request times are real instants (the logged zone offset applied), from valid
-    lines with a good time; see :func:`visit_starts` for how hot clients are split.
-    """
-    starts = visit_starts(_request_seconds(lines), gap_seconds)
-    return starts.groupBy("remote_addr").agg(F.count_if("_start").alias("visits"))
-
-
-def bounce_rate_by_url(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Visits entering at each URL, those with a single request, and their share.
-
-    Visits are as in :func:`client_visits`. A visit's number is the running
-    count of visit starts over the client's seconds (range-partitioned, so a
-    crawler is numbered by many tasks); each request (each line once) takes the
-    number of its second. The entry URL is that of the visit's first request
-    (by time, then file and offset); a visit with exactly one request bounces.
-    """
-    starts = visit_starts(_request_seconds(lines), gap_seconds)
-    numbered = agg.prefix_sum(starts, "ts", F.col("_start").cast("bigint"), "_visit",
-                              group=["remote_addr"])
-    requests = (valid_requests(lines, ["remote_addr", "time_local", "hour", "url"],
-                               with_line_key=True)
-                .select("remote_addr", "url", "file", "line_offset",
-                        F.when(F.col("hour").isNotNull(), _request_instant()).alias("ts")))
-    from pyspark.sql import Window
-
-    in_visits = requests.join(numbered.select("remote_addr", "ts", "_visit", "_start"),
-                              ["remote_addr", "ts"])
-    sizes = in_visits.groupBy("remote_addr", "_visit").agg(F.count(F.lit(1)).alias("_requests"))
-    # The entry request lies in the visit's first second: order only that second's
-    # requests (a handful per client) by file and offset and keep the first.
-    first_second = Window.partitionBy("remote_addr", "_visit").orderBy("file", "line_offset")
-    entries = (in_visits.where("_start")
-               .withColumn("_pos", F.row_number().over(first_second))
-               .where(F.col("_pos") == 1).select("remote_addr", "_visit", "url"))
-    visits = entries.join(sizes, ["remote_addr", "_visit"])
-    return (visits.groupBy("url")
-            .agg(F.count(F.lit(1)).alias("entries"),
-                 F.count_if(F.col("_requests") == 1).alias("bounces"))
-            .withColumn("bounce_rate", F.col("bounces") / F.col("entries")))

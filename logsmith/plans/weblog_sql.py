@@ -115,37 +115,6 @@ KPI_PARTS = [
     ("unique_ips_by_referrer", "referrer_domain", "unique_ips", UNIQUE_IPS_BY_REFERRER_SQL),
 ]
 
-CLIENT_VISITS_SQL = _W + """
-, seconds AS (
-  SELECT DISTINCT remote_addr,
-         epoch(strptime(time_local, '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS ts
-  FROM valid_log WHERE hour IS NOT NULL),
-ordered AS (
-  SELECT remote_addr, ts, lag(ts) OVER (PARTITION BY remote_addr ORDER BY ts) AS prev
-  FROM seconds)
-SELECT remote_addr, count(*) FILTER (WHERE prev IS NULL OR ts - prev > 1800) AS visits
-FROM ordered GROUP BY remote_addr"""
-
 STATUS_CLASS_BY_HOUR_SQL = _W + """
 SELECT hour, CAST(status // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS hits
 FROM valid_log WHERE hour IS NOT NULL GROUP BY ALL"""
-
-BOUNCE_RATE_BY_URL_SQL = _W + """
-, reqs AS (
-  SELECT remote_addr, url, file, line_offset,
-         epoch(strptime(time_local, '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS ts
-  FROM valid_log WHERE hour IS NOT NULL),
-ordered AS (
-  SELECT *, lag(ts) OVER (PARTITION BY remote_addr ORDER BY ts, file, line_offset) AS prev
-  FROM reqs),
-numbered AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800 THEN 1 ELSE 0 END)
-              OVER (PARTITION BY remote_addr ORDER BY ts, file, line_offset
-                    ROWS UNBOUNDED PRECEDING) AS visit
-  FROM ordered),
-per_visit AS (
-  SELECT remote_addr, visit, first(url ORDER BY ts, file, line_offset) AS url, count(*) AS n
-  FROM numbered GROUP BY remote_addr, visit)
-SELECT url, count(*) AS entries, count(*) FILTER (WHERE n = 1) AS bounces,
-       (count(*) FILTER (WHERE n = 1))::DOUBLE / count(*) AS bounce_rate
-FROM per_visit GROUP BY url"""

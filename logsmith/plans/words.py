@@ -39,3 +39,18 @@ def approx_top_words(lines: DataFrame, min_share: float = 0.002,
     """Tokens holding at least ``min_share`` of all tokens, found with a bounded summary."""
     return heavy_hitters(words(lines, unique_lines), "word", min_share, name="n",
                          candidate_share=min_share / 2)
+
+
+def word_index(lines: DataFrame, unique_lines: bool = False) -> DataFrame:
+    """Which files hold each word, how often, and how strongly it marks the file.
+
+    ``weight`` is the count times the natural logarithm of the number of files with
+    words over the number of files with this word.
+    """
+    once = lines if unique_lines else distinct_lines(lines.select(*LINE_KEY, "value"))
+    counts = agg.group_count(once.select("file", F.explode(tokens(F.col("value"))).alias("word")),
+                             ["word", "file"], "n")
+    spread = agg.group_count(counts, ["word"], "files")
+    all_files = counts.select(F.count_distinct("file")).scalar()
+    return counts.join(spread, "word").select(
+        "word", "file", "n", "files", (F.col("n") * F.log(all_files / F.col("files"))).alias("weight"))

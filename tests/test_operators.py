@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsmith.operators.aggregate import prefix_sum, running_distinct
 from logsmith.operators.rangejoin import locate
-from logsmith.plans import weblog, words
+from logsmith.plans import visits, weblog, words
 
 
 def test_prefix_sum_across_many_partitions(spark):
@@ -82,7 +82,7 @@ def test_client_visits_brute_force(spark, lines_df):
               "18/Sep/2013:07:10:00 +0000"]
     rows = [("f", i, line.format(ip="1.1.1.1", t=t)) for i, t in enumerate(stamps)]
     rows.append(("f", 99, line.format(ip="::1", t="18/Sep/2013:23:59:59 +0000")))
-    got = {r.remote_addr: r.visits for r in weblog.client_visits(lines_df(rows)).collect()}
+    got = {r.remote_addr: r.visits for r in visits.client_visits(lines_df(rows)).collect()}
     assert got == {"1.1.1.1": 2, "::1": 1}
 
 
