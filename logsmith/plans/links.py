@@ -10,6 +10,7 @@ from logsmith.session import checkpoint_root
 
 SITE = "www.shop.example"
 FOLLOW = 0.85  # share of visitors who follow a link; the others go to any page
+TURNS_PER_CHECKPOINT = 4
 
 # What comes after the host and port of an absolute URL, up to a query or fragment.
 PATH_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?[^/:?#]+[^/?#]*(/[^?#]*)"
@@ -31,30 +32,34 @@ def page_rank(lines: DataFrame, site: str = SITE, error: float = 0.01) -> DataFr
 
     A page's rank is the share of time a visitor spends there who keeps following links
     at random, and with a chance of 15% (always, on a page without links) goes to any
-    page instead. Ranks are improved turn by turn, each stored before the next. A turn
-    leaves at most 85% of the total error, so once a turn changes little enough, every
-    rank is within the relative ``error``.
+    page instead. Every page starts with one equal part. Each turn hands 85% of what a
+    page received in the last turn on along its links; ranks are the sums received,
+    scaled to 1. Once no page receives more than ``error`` of a starting part, all that
+    is still to come is less than that share of any page's rank.
     """
     checkpoint_root(lines.sparkSession)
     links = followed_links(lines, site).checkpoint()
     ends = links.select(F.col("source").alias("page"), F.lit(0).alias("_in"), F.lit(1).alias("_out")).unionAll(
         links.select("url", F.lit(1), F.lit(0)))
-    pages = ends.groupBy("page").agg(F.sum("_in").alias("links_in"),
-                                     F.sum("_out").alias("links_out")).checkpoint()
-    n = pages.count()
-    if not n:
-        return pages.withColumn("rank", F.lit(0.0))
-    enough = error * (1 - FOLLOW) / n * (1 - FOLLOW) / FOLLOW
-    ranks = pages.withColumn("rank", F.lit(1.0 / n)).withColumn("_change", F.lit(1.0))
-    change = 1.0
-    while change > enough:
-        loose = ranks.agg(F.sum(F.when(F.col("links_out") == 0, F.col("rank")))).first()[0] or 0.0
-        given = (links.join(ranks.select(F.col("page").alias("source"),
-                                         (F.col("rank") / F.col("links_out")).alias("_share")), "source")
-                 .groupBy(F.col("url").alias("page")).agg(F.sum("_share").alias("_given")))
-        rank = (1 - FOLLOW + FOLLOW * loose) / n + FOLLOW * F.coalesce("_given", F.lit(0.0))
-        ranks = (ranks.join(given, "page", "left")
-                 .select("page", "links_in", "links_out", rank.alias("rank"),
-                         F.abs(rank - F.col("rank")).alias("_change")).checkpoint())
-        change = ranks.agg(F.sum("_change")).first()[0]
-    return ranks.drop("_change")
+    ranks = ends.groupBy("page").agg(
+        F.sum("_in").alias("links_in"), F.sum("_out").alias("links_out"),
+        F.lit(1.0).alias("rank"), F.lit(1.0).alias("_received")).checkpoint()
+    # A page also passes its own numbers on to itself, so a turn is one join and one sum.
+    ways = links.withColumn("_own", F.lit(False)).unionAll(
+        ranks.select("page", "page", F.lit(True))).checkpoint()
+
+    def turn(ranks: DataFrame) -> DataFrame:
+        own = F.col("_own")
+        given = F.when(own, 0.0).otherwise(F.try_divide(F.col("_received") * FOLLOW, F.col("links_out")))
+        return (ranks.withColumnRenamed("page", "source").join(ways, "source")
+                .groupBy(F.col("url").alias("page"))
+                .agg(*[F.max(F.when(own, F.col(c))).alias(c) for c in ("links_in", "links_out")],
+                     (F.max(F.when(own, F.col("rank"))) + F.sum(given)).alias("rank"),
+                     F.sum(given).alias("_received")))
+
+    while (ranks.agg(F.max("_received")).first()[0] or 0.0) > error:
+        for _ in range(TURNS_PER_CHECKPOINT):
+            ranks = turn(ranks)
+        ranks = ranks.checkpoint()
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("page", "links_in", "links_out", (F.col("rank") / F.lit(total)).alias("rank"))
