@@ -1,7 +1,7 @@
 """A folder of committed versions of a stored table.
 
-Each run writes a complete new version, ``v=<n>/table`` plus ``v=<n>/files``
-(the log files processed so far), and commits it last by appending the
+Each run writes a new version, ``v=<n>/table`` (complete) plus a record of the input
+counted so far or in this run, and commits it last by appending the
 number n to the ``_commits`` dataset; an append becomes visible only when its
 write job commits. Readers and later runs use the newest committed version,
 so a run that stops midway leaves the stored table as it was. The next run
@@ -23,18 +23,29 @@ def latest_version(spark: SparkSession, store: str) -> int | None:
     try:
         commits = spark.read.schema("version bigint").parquet(f"{store}/{COMMITS}")
         return commits.agg(F.max("version")).collect()[0][0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def read_latest(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
-    """A part (``table`` or ``files``) of the newest committed version; empty if none."""
+    """A part of the newest committed version; empty if none."""
     version = latest_version(spark, store)
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{store}/v={version}/{part}")
 
 
+def read_all(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    """The rows of a part of all committed versions; empty if none."""
+    version = latest_version(spark, store)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(f"{schema}, v bigint").option("basePath", store)
+            .parquet(f"{store}/v=*/{part}").where(F.col("v") <= version).drop("v"))
+
+
 def commit(spark: SparkSession, store: str, parts: dict[str, DataFrame]) -> int:
     """Write every part into the next version folder, then record it as committed."""
     latest = latest_version(spark, store)

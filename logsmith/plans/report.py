@@ -1,9 +1,8 @@
 """All seven web-log KPIs in one pass over the logs.
 
-The logs are parsed and deduplicated once; each line then yields one (metric,
-key, amount, address) row per KPI it belongs to, and a single aggregation
-computes every metric: sums for the counting KPIs, distinct addresses for the
-two unique-visitor KPIs.
+The logs are parsed and deduplicated once, and three aggregations share the result:
+sums for the counting KPIs, distinct addresses for the two unique-visitor KPIs, and
+requests per address for the regions.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from logsmith.plans.geo import with_region
 from logsmith.plans.weblog import valid_requests
 from logsmith.sources.sinks import write_grouped_key_values
 
-DISTINCT_METRICS = ("unique_ips_by_url", "unique_ips_by_referrer")
 METRICS = ("page_views", "unique_ips_by_url", "hits_by_hour", "hits_by_user_agent",
            "bytes_by_url", "unique_ips_by_referrer", "hits_by_region")
 
@@ -24,34 +22,32 @@ def log_kpi_report(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows (metric, key, value) equal to each KPI report's (key, value) rows."""
     log = valid_requests(lines, ["url", "hour", "bytes", "referrer_domain", "ip_num",
                                  "remote_addr", "http_user_agent"])
-    log = with_region(log, ranges)
-    one = F.lit(1).cast("bigint")
-    none = F.lit(None).cast("string")
 
-    def entry(metric, key, amount, address):
+    def entry(metric, key, value):
         return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"),
-                        amount.cast("bigint").alias("amount"), address.alias("address"))
-
-    has_ip = F.col("ip_num").isNotNull()
-    entries = F.array(
-        entry("page_views", F.col("url"), one, none),
-        entry("unique_ips_by_url", F.col("url"), F.lit(None), F.col("remote_addr")),
-        entry("hits_by_hour", F.col("hour"), one, none),
-        entry("hits_by_user_agent", F.col("http_user_agent"), one, none),
-        entry("bytes_by_url", F.when(F.col("bytes").isNotNull(), F.col("url")), F.col("bytes"),
-              none),
+                        value.alias("value"))
+
+    def entries(*rows):
+        return log.select(F.inline(F.array(*rows))).where(F.col("key").isNotNull())
+
+    one = F.lit(1).cast("bigint")
+    amounts = entries(
+        entry("page_views", F.col("url"), one),
+        entry("hits_by_hour", F.col("hour"), one),
+        entry("hits_by_user_agent", F.col("http_user_agent"), one),
+        entry("bytes_by_url", F.when(F.col("bytes").isNotNull(), F.col("url")), F.col("bytes")),
+    ).groupBy("metric", "key").agg(F.sum("value").alias("value"))
+    addresses = entries(
+        entry("unique_ips_by_url", F.col("url"), F.col("remote_addr")),
         entry("unique_ips_by_referrer",
-              F.when(F.col("referrer_domain") != "-", F.col("referrer_domain")), F.lit(None),
-              F.col("remote_addr")),
-        entry("hits_by_region", F.when(has_ip, F.col("region")), one, none),
-    )
-    rows = log.select(F.inline(entries)).where(F.col("key").isNotNull())
-    distinct_metric = F.col("metric").isin(*DISTINCT_METRICS)
-    return (rows.groupBy("metric", "key")
-            .agg(F.sum("amount").alias("_sum"), F.count_distinct("address").alias("_distinct"))
-            .select("metric", "key",
-                    F.when(distinct_metric, F.col("_distinct")).otherwise(F.col("_sum"))
-                    .cast("bigint").alias("value")))
+              F.when(F.col("referrer_domain") != "-", F.col("referrer_domain")), F.col("remote_addr")),
+    ).groupBy("metric", "key").agg(F.count_distinct("value").alias("value"))
+    # Requests are counted per address first, so each address is looked up once.
+    hits = with_region(log.groupBy("ip_num").agg(F.count("ip_num").alias("_hits")), ranges)
+    regions = (hits.groupBy("region").agg(F.sum("_hits").alias("value"))
+               .where(F.col("region").isNotNull())
+               .select(F.lit("hits_by_region").alias("metric"), F.col("region").alias("key"), "value"))
+    return amounts.unionAll(addresses).unionAll(regions)
 
 
 def write_log_kpi_report(report: DataFrame, out_dir: str) -> None:

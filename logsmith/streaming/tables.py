@@ -67,7 +67,9 @@ def current(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str)
     try:
         changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(out_dir)
         changes.limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}") for v in values])

@@ -46,6 +46,14 @@ def test_hourly_upsert_changes_only_touched_hours(spark):
     assert rows_of(runs.hourly_hits_table(spark, target)) == rows_of(weblog.hits_by_hour(lines))
 
 
+def test_late_part_of_a_known_file_is_counted_once(spark):
+    lines = _lines(spark)
+    target = tempfile.mkdtemp(prefix="parts-") + "/store"
+    for part in (lines.where("line_offset < 150"), lines.where("line_offset >= 90"), lines):
+        runs.upsert_hourly_hits(part, target)
+    assert rows_of(runs.hourly_hits_table(spark, target)) == rows_of(weblog.hits_by_hour(lines))
+
+
 def test_uncommitted_version_is_ignored(spark):
     lines = _lines(spark)
     target = tempfile.mkdtemp(prefix="inc-") + "/store"
