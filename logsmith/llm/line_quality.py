@@ -244,14 +244,16 @@ def train_line_model(documents: DataFrame, labels: DataFrame,
                      max_documents: int = 2000) -> LineModel | None:
     """Fit the line model to documents with a ``quality`` label of 1 (good) or 0 (bad).
 
-    At most ``max_documents`` of either label are used, chosen by a hash of the id.
+    At most ``max_documents`` of either label are used, chosen by a hash of the id. Of
+    several texts under one id, that with the smallest hash is used.
     Without documents of both labels there is no model.
     """
     usable = labels.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)")
     chosen = [usable.where(F.col("quality") == value).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(max_documents) for value in (0, 1)]
     sample = documents.select("doc_id", "text").join(
-        F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
+        F.broadcast(chosen[0].unionAll(chosen[1]).distinct()), "doc_id").groupBy("doc_id", "quality").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -66,6 +66,15 @@ def test_learns_to_tell_content_from_boilerplate(spark):
         assert r.kept == (r.quality == 1)
 
 
+def test_learns_from_one_text_per_labelled_id(spark, monkeypatch):
+    known = _labelled(spark, 0)
+    repeated = known.drop("quality").crossJoin(spark.range(5).select("id")).drop("id")
+    sizes = []
+    monkeypatch.setattr(lq, "fit", lambda bins, lines_at, good: sizes.append(len(good)))
+    lq.train_line_model(repeated, known)
+    assert sizes == [known.select("doc_id").distinct().count()]
+
+
 def test_keeps_own_columns(spark, documents):
     odd = documents.selectExpr("*", "true as kept", "1 as n_words", "'x' as `a b`")
     kept = lq.keep_good_documents(odd, None)
