@@ -38,15 +38,31 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
         else (fs.LocalFileSystem(), path)
 
 
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """A piece of each of 500 documents, from any place of its text.
+
+    The columns ``source`` and ``lang``, if there are any, take turns: each of their values
+    gives its first document before another gives its second. Hashes choose documents and places.
+    """
+    kinds = [c for c in ("source", "lang") if c in documents.columns]
+    name = F.xxhash64("doc_id")
+    turn = Window.partitionBy(*kinds or [F.lit(0)]).orderBy("name", "doc_id")
+    chosen = (documents.select("doc_id", *kinds, name.alias("name")).where("doc_id is not null")
+              .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_DOCUMENTS)
+              .orderBy("turn", "name", *kinds).limit(SAMPLE_DOCUMENTS).select("doc_id").distinct())
+    places = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), places).cast("int") + 1
+    return (documents.join(F.broadcast(chosen), "doc_id", "left_semi")
+            .select(F.substr("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
+            .limit(2 * SAMPLE_DOCUMENTS))
+
+
 def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
-    """A shared dictionary from the beginnings of 500 documents, chosen by a hash of the id.
+    """A shared dictionary from pieces of documents of every source and language.
 
     Empty if there is too little text to train on; files are then compressed without one.
     """
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    texts = (documents.join(F.broadcast(chosen), "doc_id", "left_semi")
-             .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-             .limit(2 * SAMPLE_DOCUMENTS).toArrow().column("text"))
+    texts = training_pieces(documents).toArrow().column("text")
     samples = []
     for _, data, offsets in text_slices(texts, SLICE_BYTES):
         ids, begins = load_tokenizer(tokenizer).encode(data, offsets)
