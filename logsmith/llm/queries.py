@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import (context_mixing, inner_products, licenses, line_quality, mixing, packing,
-                          pii, simhash, token_files, url_filter)
+from logsmith.llm import (context_mixing, conversation_trie, inner_products, licenses, line_quality,
+                          mixing, ngram_join, packing, pii, simhash, token_files, url_filter, word_runs)
 from logsmith.session import fresh_work_dir
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -106,3 +106,33 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names or quotes."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def collapsed_repeats(documents: DataFrame) -> DataFrame:
+    """Number of runs of repeated words in every document, the strongest one, and checksums."""
+    found = word_runs.collapse_runs(documents, ["doc_id"])
+
+    def stronger(a, b):
+        # Exact comparison of length / period; of equals the earlier run stays.
+        return F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in (
+        "start", "length", "period")]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size(lines) > 0, "\n").otherwise(""))
+    return (found.withColumn("best", F.aggregate("runs", F.get("runs", F.lit(0)), stronger))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+                    F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word sequences."""
+    return ngram_join.group_similar(_table(spark, folder, "documents"))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of conversations that begin alike, with a checksum of those ending at each node."""
+    nodes = conversation_trie.merge_conversations(turns, conversations)
+    ended = F.array_join(F.col("ended").cast("array<string>"), ",")
+    return nodes.withColumn("ends_sha256", F.sha2(ended, 256)).drop("ended")
