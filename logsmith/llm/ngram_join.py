@@ -133,14 +133,15 @@ def _distinct_sets(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
 def common_elements(sets: DataFrame, buckets: int) -> DataFrame:
     """For each run and bucket how common the run's elements are: ``run``, ``bucket``, ``levels``.
 
+    There are at least ``buckets`` buckets, their number being a power of two.
     The level of an element is the number of binary digits of the number of sets with it,
     so 1 stands for elements of a single set. A run asks once for each of its elements.
     """
-    shift = U(BITS - (buckets - 1).bit_length())
+    bits = (buckets - 1).bit_length()
 
     def ask(table: pa.Table) -> pa.Table:
         elements, counts = np.unique(np.concatenate(_distinct_sets(table)[1]), return_counts=True)
-        cuts = np.searchsorted(elements >> shift, np.arange(buckets + 1, dtype=U))
+        cuts = np.searchsorted(elements >> U(BITS - bits), np.arange((1 << bits) + 1, dtype=U))
         filled = np.flatnonzero(np.diff(cuts))
         run = table.column("run")[0].as_py()
         return pa.table({
