@@ -275,7 +275,7 @@ def families(sets: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame, percent: int = PERCENT, block_sets: int = BLOCK_SETS,
                  block_elements: int = PART_ELEMENTS) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets of all families."""
-    sets = families(sets).checkpoint()
+    sets = families(sets.checkpoint()).checkpoint()
     sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"))
     sizes = sizes.withColumn("blocks", F.greatest(F.ceil(F.col("sets") / block_sets),
                                                   F.ceil(F.col("total") / block_elements))).checkpoint()

@@ -34,14 +34,16 @@ def _visible_bytes() -> dict[int, str]:
 class ByteTokenizer:
     """A byte-level BPE tokenizer whose pre-tokenizer never joins text across a word's start.
 
-    Texts are cut before each single space inside a text and before punctuation after an
-    ASCII letter or digit. No token crosses these cuts, so pieces encode on their own to
-    the same ids as in the whole text.
+    Texts are cut before each single space that follows a visible character, and before
+    punctuation after an ASCII letter or digit. No token crosses these cuts, so pieces encode
+    on their own to the same ids as in the whole text. The names of special tokens, which
+    the library recognises inside texts, stay in one piece.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text their names are ordinary text
+        self.special = [token.content.encode() for token in
+                        self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _visible_bytes()
 
     def _ids(self, pieces: list[str]) -> list[list[int]]:
@@ -64,7 +66,7 @@ class ByteTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each closed by id 0, and where texts begin."""
-        pieces, bounds = cut(data, offsets)
+        pieces, bounds = cut(data, offsets, self.special)
         codes, distinct = codes_of(pieces)
         ids = self._ids(distinct.cast("large_string").to_pylist())
         ids.append([END])
@@ -81,13 +83,33 @@ class ByteTokenizer:
         return out, np.concatenate([[0], ends[last]])
 
 
-def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts as an Arrow array, and the number of the first of each text."""
+def after_blank(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place may be white space, of any script.
+
+    Some others that share their first bytes with it count too, which only saves a cut.
+    """
+    one, two, three = (np.where(at >= n, data[at - n], 0) for n in (1, 2, 3))
+    wide = np.isin(three.astype(np.int64) << 8 | two, (0xE280, 0xE281, 0xE380, 0xE19A, 0xE1A0, 0xEFBB))
+    return SPACE[one] | (one < 32) | (two == 0xC2) | wide
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, whole: list[bytes] = ()) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts as an Arrow array, and the number of the first of each text.
+
+    No cut is made inside the byte sequences ``whole``.
+    """
     first = np.zeros(len(data), bool)
     if len(data):
         space = SPACE[data]
         first[1:] = IS_POINT[data[1:]] & IS_ALNUM[data[:-1]]
-        first[1:-1] |= (data[1:-1] == 32) & ~space[:-2] & ~space[2:]
+        single = 1 + np.flatnonzero((data[1:-1] == 32) & ~space[:-2] & ~space[2:])
+        first[single[~after_blank(data, single)]] = True
+        text = data.tobytes()
+        for name in whole:
+            at = text.find(name)
+            while at >= 0:
+                first[at + 1:at + len(name)] = False
+                at = text.find(name, at + 1)
         first[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(first)
     ends = np.append(starts, len(data)).astype(np.int64)
