@@ -1,13 +1,14 @@
 """Command line: run one report over a folder of input tables and write it out.
 
-    python -m logsmith REPORT INPUT OUTPUT [--raw-logs GLOB] [--master URL]
+    python -m logsmith REPORT INPUT OUTPUT [--raw GLOB | --parsed PATH] [--master URL]
 
 INPUT is a folder holding the input tables as Parquet files named after them
-(access_lines.parquet, ip_ranges.parquet, ...). With ``--raw-logs`` the lines
-are read from raw text files instead; reports that cannot do so refuse it. Key/value reports are written as
-``key<TAB>value`` lines ascending by key; the others as Parquet. The output
-folder must not exist yet, except for ``ingest_access_lines``, which replaces
-the day's files it lands so that a rerun adds no rows.
+(access_lines.parquet, ip_ranges.parquet, ...). With ``--raw`` the lines are read from raw
+text files instead: access logs, dwell or station records, or a text corpus, as the report
+needs. With ``--parsed`` log reports read a table that ``parse_access_log`` has written, so
+that many reports share one parse. Key/value reports are written as ``key<TAB>value`` lines
+ascending by key; the others as Parquet. The output folder must not exist yet, except for
+``ingest_access_lines``: it adds to the files it has landed before, and a rerun adds no rows.
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ from pyspark.sql import DataFrame
 
 from logsmith import folders
 from logsmith.plans import report as kpi_report
-from logsmith.plans import geo, weblog, words
 from logsmith.session import build_session
 from logsmith.sources.lines import read_text_files
 from logsmith.sources.sinks import write_key_values
-from logsmith.sources.tables import write_new_table, write_partitioned
+from logsmith.sources.tables import with_stored_lines, write_new_table, write_partitioned
 
 # Reports whose output is one key column and one count or sum.
 KEY_VALUE_REPORTS = {
@@ -41,18 +41,22 @@ KEY_VALUE_REPORTS = {
 }
 
 
-RANGE_REPORTS = {"hits_by_region": geo.hits_by_region,
-                 "log_kpi_report": kpi_report.log_kpi_report}
-RAW_REPORTS = {*KEY_VALUE_REPORTS, "log_kpi_report", "ingest_access_lines"}
+# Reports that need the text of the lines, not only their fields.
+TEXT_REPORTS = {"ingest_access_lines", "parse_access_log", "access_log_rejects", "rejection_counts",
+                "request_times_by_url", "log_delivery_audit"}
 
 
-def from_raw_files(report: str, lines: DataFrame, ranges: DataFrame | None) -> DataFrame:
-    """A report over lines read from raw text files."""
-    if report in RANGE_REPORTS:
-        return RANGE_REPORTS[report](lines, ranges)
-    if report == "word_count":
-        return words.word_count(lines, unique_lines=True)
-    return getattr(weblog, report)(lines)
+def from_lines(report: str, lines: DataFrame, folder: str) -> DataFrame:
+    """A report over lines from elsewhere; an IP range table comes from ``folder``."""
+    run = getattr(folders, report)
+    others = [getattr(folders, table)(lines.sparkSession, folder) for table in run.tables[1:]]
+    return run.from_tables(lines, *others)
+
+
+def takes_lines(report: str) -> bool:
+    """Whether a report reads one table of lines, with or without the IP ranges."""
+    tables = getattr(getattr(folders, report), "tables", ())
+    return tables[:1] != ("ip_ranges",) and tables[1:] in ((), ("ip_ranges",)) and bool(tables)
 
 
 def available_reports() -> list[str]:
@@ -69,17 +73,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("report", choices=available_reports())
     parser.add_argument("input", help="folder holding the input tables")
     parser.add_argument("output", help="output folder (must not exist)")
-    parser.add_argument("--raw-logs", help="read access logs from these raw text files")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--raw", "--raw-logs", help="read the lines from these raw text files")
+    source.add_argument("--parsed", help="read access logs from this table of parse_access_log")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     args = parser.parse_args(argv)
-    if args.raw_logs and args.report not in RAW_REPORTS:
+    if args.raw and not takes_lines(args.report):
         parser.error(f"{args.report} cannot read raw files")
+    if args.parsed and (args.report in TEXT_REPORTS or not takes_lines(args.report)
+                        or getattr(folders, args.report).tables[0] != "access_lines"):
+        parser.error(f"{args.report} cannot read parsed logs")
 
     spark = build_session(f"logsmith-{args.report}", master=args.master)
-    if args.raw_logs:
-        df = from_raw_files(args.report, read_text_files(spark, args.raw_logs),
-                            folders.ip_ranges(spark, args.input)
-                            if args.report in RANGE_REPORTS else None)
+    landing = args.report == "ingest_access_lines"
+    if args.raw or landing:
+        lines = (read_text_files(spark, args.raw) if args.raw
+                 else folders.access_lines(spark, args.input))
+        df = from_lines(args.report, with_stored_lines(lines, args.output) if landing else lines, args.input)
+    elif args.parsed:
+        df = from_lines(args.report, spark.read.parquet(args.parsed), args.input)
     else:
         df = getattr(folders, args.report)(spark, args.input)
     if args.report == "log_kpi_report":
@@ -88,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.report in KEY_VALUE_REPORTS:
         key, value = KEY_VALUE_REPORTS[args.report]
         write_key_values(df, key, value, args.output)
-    elif args.report == "ingest_access_lines":
+    elif landing:
         # A run replaces only the files it lands, so other servers' lines of the day stay.
         write_partitioned(df, args.output, "day", "file")
     else:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsmith.plans import delivery, dwell, geo, links, stations, visits, weblog, words
+from logsmith.plans import delivery, dwell, geo, links, report, stations, traffic, visits, weblog, words
+from logsmith.session import fresh_work_dir
 from logsmith.sources.lines import read_line_table
 from logsmith.sources.records import (read_dwell as _read_dwell,
                                       read_station_positions as _read_positions,
@@ -48,44 +49,34 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, table_path(folder, "text_lines"))
 
 
-def _log(report):
+def _over(report, *tables):
+    """``report`` as a function of (spark, folder), with the plain report as ``from_tables``."""
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return report(access_lines(spark, folder))
+        return report(*[table(spark, folder) for table in tables])
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__
+    run.from_tables, run.tables = report, tuple(table.__name__ for table in tables)
     return run
 
 
+def _log(report):
+    return _over(report, access_lines)
+
+
 def _log_and_ranges(report):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return report(access_lines(spark, folder), ip_ranges(spark, folder))
-    run.__name__ = report.__name__
-    run.__doc__ = report.__doc__
-    return run
+    return _over(report, access_lines, ip_ranges)
 
 
 def _ranges(report):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return report(ip_ranges(spark, folder))
-    run.__name__ = report.__name__
-    run.__doc__ = report.__doc__
-    return run
+    return _over(report, ip_ranges)
 
 
 def _dwell(report):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return report(dwell_lines(spark, folder))
-    run.__name__ = report.__name__
-    run.__doc__ = report.__doc__
-    return run
+    return _over(report, dwell_lines)
 
 
 def _positions(report):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return report(station_pos_lines(spark, folder))
-    run.__name__ = report.__name__
-    run.__doc__ = report.__doc__
-    return run
+    return _over(report, station_pos_lines)
 
 
 # Access-log reports
@@ -144,19 +135,18 @@ total_dwell_by_location = _dwell(dwell.total_dwell_by_location)
 commuter_flows = _dwell(dwell.commuter_flows)
 
 
-def dwell_from_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Dwell records derived from the position records of the folder."""
-    return dwell.dwell_from_positions(_read_positions(station_pos_lines(spark, folder)))
+def _dwell_from_lines(lines: DataFrame) -> DataFrame:
+    """Dwell records derived from position records."""
+    return dwell.dwell_from_positions(_read_positions(lines))
+
 
+dwell_from_positions = _positions(_dwell_from_lines)
 
 # Base-station reports
 read_station_positions = _positions(_read_positions)
 
 
-def read_station_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_traffic(station_net_lines(spark, folder))
-
-
+read_station_traffic = _over(_read_traffic, station_net_lines)
 positions_by_station_hour = _positions(stations.positions_by_station_hour)
 unique_users_by_station = _positions(stations.unique_users_by_station)
 approx_unique_users_by_station = _positions(stations.approx_unique_users_by_station)
@@ -167,41 +157,25 @@ handovers_by_station_pair = _positions(stations.handovers_by_station_pair)
 station_load_forecast = _positions(stations.station_load_forecast)
 
 
-def sessions_by_host(spark: SparkSession, folder: str) -> DataFrame:
-    return stations.sessions_by_host(station_net_lines(spark, folder))
-
-
-def active_users_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return stations.active_users_by_hour(station_pos_lines(spark, folder),
-                                         station_net_lines(spark, folder))
-
-
-def station_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return stations.station_rejects(station_pos_lines(spark, folder),
-                                    station_net_lines(spark, folder))
+sessions_by_host = _over(stations.sessions_by_host, station_net_lines)
+active_users_by_hour = _over(stations.active_users_by_hour, station_pos_lines, station_net_lines)
+station_rejects = _over(stations.station_rejects, station_pos_lines, station_net_lines)
 
 
 # Text reports. The text_lines table holds every line once, so its reports skip
 # the deduplicating shuffle of whole lines.
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences of each whitespace-separated token of the corpus."""
-    return words.word_count(text_lines(spark, folder), unique_lines=True)
-
-
-def word_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Which files hold each word, how often, and how strongly it marks the file."""
-    return words.word_index(text_lines(spark, folder), unique_lines=True)
+def _text(report):
+    def once(lines: DataFrame) -> DataFrame:
+        return report(lines, unique_lines=True)
+    once.__name__, once.__doc__ = report.__name__, report.__doc__
+    return _over(once, text_lines)
 
 
-def top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred most frequent tokens of the corpus."""
-    return words.top_words(text_lines(spark, folder), unique_lines=True)
-
-
-def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Heavy-hitter tokens of the corpus with their counts."""
-    return words.approx_top_words(text_lines(spark, folder), unique_lines=True)
+word_count = _text(words.word_count)
+word_index = _text(words.word_index)
+top_words = _text(words.top_words)
+approx_top_words = _text(words.approx_top_words)
 
 
 # Streams: each call runs the stream until it has caught up with the table's file
@@ -215,7 +189,6 @@ def _stream_source(folder: str, table: str) -> str:
 
 
 def _caught_up_stream(report: str):
-    from logsmith.session import fresh_work_dir
     from logsmith.streaming import reports
 
     def run(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,11 +212,11 @@ bytes_by_url_stream = _caught_up_stream("bytes_by_url")
 hits_by_region_stream = _caught_up_stream("hits_by_region")
 word_count_stream = _caught_up_stream("word_count")
 positions_by_station_hour_stream = _caught_up_stream("positions_by_station_hour")
+visits_stream = _caught_up_stream("visits")
 
 
 def access_rejects_stream(spark: SparkSession, folder: str) -> DataFrame:
     """access_log_rejects, appended once per line by a stream over arriving files."""
-    from logsmith.session import fresh_work_dir
     from logsmith.streaming import reports
 
     work = fresh_work_dir(spark, "access-rejects-stream")
@@ -254,7 +227,18 @@ def access_rejects_stream(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rejects_table(spark, f"{work}/result")
 
 
-def log_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven log KPIs of the folder's logs as (metric, key, value) rows."""
-    from logsmith.plans.report import log_kpi_report as report
-    return report(access_lines(spark, folder), ip_ranges(spark, folder))
+log_kpi_report = _log_and_ranges(report.log_kpi_report)
+sessions_with_last_position = _over(stations.sessions_with_last_position, station_net_lines, station_pos_lines)
+peak_open_visits = _log(visits.peak_open_visits)
+checkouts_by_source = _log(visits.checkouts_by_source)
+pages_viewed_together = _log(visits.pages_viewed_together)
+unusual_hours = _log(traffic.unusual_hours)
+busy_url_folders = _log(traffic.busy_url_folders)
+unlisted_ranges_by_hits = _log_and_ranges(geo.unlisted_ranges_by_hits)
+
+
+def visitor_overlap_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors that the site's sections share, from summaries stored per url."""
+    path = fresh_work_dir(spark, "url-visitors")
+    traffic.url_visitors(access_lines(spark, folder)).write.parquet(path)
+    return traffic.visitor_overlap_by_section(spark.read.parquet(path))

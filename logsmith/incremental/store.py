@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 
@@ -29,7 +30,7 @@ def latest_version(spark: SparkSession, store: str) -> int | None:
         return None
 
 
-def read_latest(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+def read_latest(spark: SparkSession, store: str, part: str, schema: str | StructType) -> DataFrame:
     """A part of the newest committed version; empty if none."""
     version = latest_version(spark, store)
     if version is None:

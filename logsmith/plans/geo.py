@@ -16,6 +16,7 @@ from logsmith.operators.rangejoin import locate
 from logsmith.operators.sketches import approx_distinct
 from logsmith.operators.topk import top_k_per_group
 from logsmith.plans.weblog import valid_requests
+from logsmith.session import checkpoint_root
 
 RANGE_COLUMNS = ["begin_ip", "end_ip", "country", "area"]
 REGION_COLUMNS = ["country", "area", "region"]
@@ -142,8 +143,12 @@ def _located_requests(lines, ranges, columns, once=True):
 
 
 def hits_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Valid IPv4 requests per region of the client address."""
-    return agg.count_present(_located_requests(lines, ranges, []), ["region"], "region", "hits")
+    """Valid IPv4 requests per region of the client address.
+
+    Requests are counted per address first, so each address is looked up once.
+    """
+    addresses = agg.count_present(valid_requests(lines, ["ip_num"]), ["ip_num"], "ip_num", "_hits")
+    return agg.group_sum(with_region(addresses, ranges), ["region"], "_hits", "hits")
 
 
 def unique_ips_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -171,3 +176,24 @@ def top_urls_by_region(lines: DataFrame, ranges: DataFrame, k: int = 5) -> DataF
                                "region", "hits")
     top = top_k_per_group(counts, ["region"], [F.desc("hits"), F.asc("url")], k, rank="rank")
     return top.select("region", F.col("rank").cast("int"), "url", "hits")
+
+
+def unlisted_ranges_by_hits(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Address blocks that no kept range covers and clients use, with their requests.
+
+    A block reaches from one kept range to the next. Blocks are disjoint like the ranges
+    themselves, so addresses are looked up in them in the same way.
+    """
+    checkpoint_root(lines.sparkSession)
+    addresses = agg.count_present(valid_requests(lines, ["ip_num"]), ["ip_num"], "ip_num", "_hits")
+    kept = prepare_ip_ranges(ranges).select("begin_num", "end_num")
+    below = kept.sparkSession.range(1).select(F.lit(-1).cast("long").alias("begin_num"),
+                                              F.lit(-1).cast("long").alias("end_num"))
+    ordered = agg.neighbours_in_order(kept.unionAll(below), [F.col("begin_num")], "end_num", "begin_num")
+    gaps = (ordered.select((F.col("end_num") + 1).alias("begin_num"),
+                           (F.coalesce("_start_after", F.lit(1 << 32)) - 1).alias("end_num"))
+            .where("begin_num <= end_num").withColumn("gap", F.struct("begin_num", "end_num")).checkpoint())
+    return (locate(addresses, "ip_num", gaps, ["gap"]).where("gap is not null").groupBy("gap")
+            .agg(F.sum("_hits").alias("hits"), F.count(F.lit(1)).alias("unique_ips"))
+            .select(ip_text(F.col("gap.begin_num")).alias("begin_ip"),
+                    ip_text(F.col("gap.end_num")).alias("end_ip"), "hits", "unique_ips"))

@@ -1,7 +1,7 @@
 """All seven web-log KPIs in one pass over the logs.
 
-The logs are parsed and deduplicated once, and three aggregations share the result:
-sums for the counting KPIs, distinct addresses for the two unique-visitor KPIs, and
+The logs are parsed and deduplicated once and stored, and three aggregations read the
+stored requests: sums for the counting KPIs, distinct addresses for the two unique-visitor KPIs, and
 requests per address for the regions.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsmith.plans.geo import with_region
 from logsmith.plans.weblog import valid_requests
+from logsmith.session import checkpoint_root
 from logsmith.sources.sinks import write_grouped_key_values
 
 METRICS = ("page_views", "unique_ips_by_url", "hits_by_hour", "hits_by_user_agent",
@@ -20,8 +21,9 @@ METRICS = ("page_views", "unique_ips_by_url", "hits_by_hour", "hits_by_user_agen
 
 def log_kpi_report(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows (metric, key, value) equal to each KPI report's (key, value) rows."""
+    checkpoint_root(lines.sparkSession)
     log = valid_requests(lines, ["url", "hour", "bytes", "referrer_domain", "ip_num",
-                                 "remote_addr", "http_user_agent"])
+                                 "remote_addr", "http_user_agent"]).checkpoint()
 
     def entry(metric, key, value):
         return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"),

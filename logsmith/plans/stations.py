@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logsmith.functions.records import hour_start
 from logsmith.operators import aggregate as agg
+from logsmith.operators.asof import with_latest
 from logsmith.operators.sketches import approx_distinct
 from logsmith.operators.topk import top_k_per_group
 from logsmith.session import checkpoint_root
@@ -178,3 +179,18 @@ def station_load_forecast(pos_lines: DataFrame) -> DataFrame:
                                                 F.lit(0), F.lit(0)).alias("hour"),
                     F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
                     F.coalesce("_mean", F.lit(0.0)).alias("forecast")))
+
+
+def sessions_with_last_position(net_lines: DataFrame, pos_lines: DataFrame) -> DataFrame:
+    """Every data session with the station and time where its user was last seen before.
+
+    A position in the same second counts, of several the smallest station. Sessions of
+    unknown users or times, and those before the user's first position, have nulls.
+    """
+    sessions = read_station_traffic(net_lines).select(*LINE_KEY, "imsi", "loc", "ts", "url")
+    seen = (_positions(pos_lines, ["imsi", "ts", "loc"], where=F.col("loc").isNotNull(), once=False)
+            .distinct().groupBy("imsi", "ts").agg(F.min("loc").alias("loc"))
+            .select("imsi", "ts", F.struct("loc", "ts").alias("last")))
+    found = with_latest(sessions, seen, "imsi", ["ts"], hour_start(F.col("ts")), "last")
+    return found.select(*sessions.columns, F.col("last.loc").alias("last_loc"),
+                        F.col("last.ts").alias("last_ts"))

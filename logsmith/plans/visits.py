@@ -10,12 +10,16 @@ carries the open visit from block to block.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsmith.functions.accesslog import instant_of
 from logsmith.functions.ipv4 import ip_number
 from logsmith.functions.ipv6 import is_ipv6
+from logsmith.operators.asof import with_latest
 from logsmith.plans.weblog import valid_requests
 from logsmith.session import checkpoint_root
 from logsmith.sources.lines import LINE_KEY
@@ -120,3 +124,81 @@ def visitor_retention(lines: DataFrame) -> DataFrame:
     cohort = F.max(F.when(F.col("day") == F.col("first_day"), F.col("clients"))).over(
         Window.partitionBy("first_day"))
     return counts.select("first_day", "day", "clients", (F.col("clients") / cohort).alias("share"))
+
+
+def peak_open_visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """The largest number of visits open in one second of each UTC hour.
+
+    A visit is open from its first to its last request, both included. Visits are cut at
+    full hours, so every hour is swept on its own, over at most 3,600 distinct seconds.
+    """
+    seconds = client_requests(lines).select("remote_addr", "ts").distinct()
+    visits = with_visits(seconds, gap_seconds).groupBy("remote_addr", "visit").agg(F.max("ts").alias("last"))
+    first, last = F.floor(F.col("visit") / 3600), F.floor(F.col("last") / 3600)
+    start = F.col("_hour") * 3600
+    pieces = visits.withColumn("_hour", F.explode(F.sequence(first, last))).select(
+        "_hour", F.greatest("visit", start).alias("_opens"),
+        (F.least("last", start + 3599) + 1).alias("_closes"))
+    changes = (pieces.select("_hour", F.inline(F.array(
+                   F.struct(F.col("_opens").alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.col("_closes").alias("at"), F.lit(-1).alias("change")))))
+               .groupBy("_hour", "at").agg(F.sum("change").alias("change")))
+    so_far = Window.partitionBy("_hour").orderBy("at")
+    day = F.date_from_unix_date(F.floor(F.col("_hour") / 24).cast("int"))
+    number = ((F.year(day) * 100 + F.month(day)) * 100 + F.dayofmonth(day)) * 100 + F.pmod("_hour", F.lit(24))
+    return (changes.withColumn("open", F.sum("change").over(so_far))
+            .groupBy("_hour").agg(F.max("open").alias("peak"))
+            .select(F.lpad(number.cast("string"), 10, "0").alias("utc_hour"), "peak"))
+
+
+def checkouts_by_source(lines: DataFrame, page: str = "/checkout", own_site: str = "www.shop.example",
+                        gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits that reach the checkout ``page``, by the outside domain that last sent the client.
+
+    The domain may have sent the client in an earlier visit; '-' stands for none.
+    """
+    requests = client_requests(lines, ("url", "referrer_domain"))
+    order = ["ts", *LINE_KEY]
+    visits = with_visits(requests.select("remote_addr", "ts").distinct(), gap_seconds)
+    # The first checkout of a visit lies in the visit's first second that has one.
+    seconds = (requests.where(F.col("url") == page).select("remote_addr", "ts").distinct()
+               .join(visits, ["remote_addr", "ts"]).groupBy("remote_addr", "visit").agg(F.min("ts").alias("ts")))
+    one = Window.partitionBy("remote_addr", "ts").orderBy(*LINE_KEY)
+    checkouts = (requests.where(F.col("url") == page).join(seconds, ["remote_addr", "ts"])
+                 .withColumn("_place", F.row_number().over(one)).where("_place = 1")
+                 .select("remote_addr", *order))
+    sent = (requests.where(~F.col("referrer_domain").isin("-", own_site))
+            .select("remote_addr", *order, F.col("referrer_domain").alias("source")))
+    found = with_latest(checkouts, sent, "remote_addr", order, F.floor(F.col("ts") / BLOCK_SECONDS), "source")
+    return (found.groupBy(F.coalesce("source", F.lit("-")).alias("source"))
+            .agg(F.count(F.lit(1)).alias("checkouts")))
+
+
+def pages_viewed_together(lines: DataFrame, min_share: float = 0.002, min_visits: int = 5,
+                          gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Sets of pages that many visits contain, with how much more often than by chance.
+
+    The sets come from a frequent-pattern tree, which Spark grows in parallel. Pages that
+    too few visits contain cannot be in such a set and are dropped first, so a visit's list
+    of pages stays short even for a crawler.
+    """
+    checkpoint_root(lines.sparkSession)
+    requests = client_requests(lines, ("url",)).select("remote_addr", "ts", "url").distinct()
+    visits = with_visits(requests.select("remote_addr", "ts").distinct(), gap_seconds)
+    pages = requests.join(visits, ["remote_addr", "ts"]).select("remote_addr", "visit", "url").distinct().checkpoint()
+    total = pages.select("remote_addr", "visit").distinct().count()
+    least = max(min_visits, math.ceil(round(min_share * total, 6)))
+    common = (pages.groupBy("url").agg(F.count(F.lit(1)).alias("_visits"))
+              .where(F.col("_visits") >= least).checkpoint())
+    baskets = (pages.join(common, "url").groupBy("remote_addr", "visit")
+               .agg(F.collect_list("url").alias("items")).where(F.size("items") > 1).select("items").checkpoint())
+    n_baskets = baskets.count()
+    if n_baskets < least:
+        return lines.sparkSession.createDataFrame([], "pages string, visits bigint, lift double")
+    # Half a visit less, so that rounding the share back to a number gives ``least``.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
+    sets = found.where(F.size("items") > 1).select(
+        F.array_join(F.array_sort("items"), " ").alias("pages"), F.col("freq").alias("visits"), "items")
+    chance = (sets.select("pages", "visits", F.explode("items").alias("url")).join(common, "url")
+              .groupBy("pages", "visits").agg(F.product(F.col("_visits") / total).alias("_chance")))
+    return chance.select("pages", "visits", (F.col("visits") / total / F.col("_chance")).alias("lift"))

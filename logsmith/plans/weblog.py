@@ -94,12 +94,18 @@ def valid_requests(lines: DataFrame, columns: Sequence[str], max_status: int | N
     ``once=False``: a copy of a line cannot change a set, so they skip the
     deduplicating shuffle; invalid lines then come back with every column null,
     and such reports drop null values and empty groups after aggregating.
+
+    ``lines`` may also be a stored table of :func:`parse_access_log`, which is not
+    matched again.
     """
     needed = {KEY_SOURCES.get(c, c) for c in columns}
     if max_status is not None:
         needed.add("status")
     fields = sorted(n for n in needed if n in al.ACCESS_LOG_FIELDS)
     derived = log_keys_from_fields()
+    if "valid" in lines.columns:
+        log = valid_lines(lines, max_status).withColumns({c: derived[c] for c in columns if c in derived})
+        return log.select(*(LINE_KEY if with_line_key else []), *columns)
     if not lines.isStreaming:
         log, valid = _line_fields(lines, fields)
         if max_status is not None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logsmith.operators import aggregate as agg
 from logsmith.plans import geo, stations, weblog, words
 from logsmith.session import checkpoint_root
+from logsmith.streaming import visits
 from logsmith.streaming.tables import (current, start_appending, start_upserting,
                                        stream_line_table)
 
@@ -43,12 +44,18 @@ def hits_by_region(lines: DataFrame, ranges: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamReport:
-    """A report kept up to date by a stream: plan, key columns and result schema."""
+    """A report kept up to date by a stream: plan, key columns and result schema.
+
+    ``change`` makes the function that turns a batch into changed rows, and ``view`` lays out
+    the stored rows as the report.
+    """
     plan: Callable[..., DataFrame]
     keys: tuple[str, ...]
     schema: str
     table: str = "access_lines"
     needs_ranges: bool = False
+    change: Callable[..., Callable] | None = None
+    view: Callable[[DataFrame], DataFrame] | None = None
 
 
 STREAM_REPORTS = {
@@ -64,6 +71,8 @@ STREAM_REPORTS = {
     "positions_by_station_hour": StreamReport(
         stations.positions_by_station_hour, ("loc", "hour"),
         "loc string, hour timestamp_ntz, records bigint", table="station_pos_lines"),
+    "visits": StreamReport(visits.arriving_requests, ("remote_addr",), visits.CLIENT_SCHEMA,
+                           change=visits.merge_into, view=visits.visit_rows),
 }
 
 
@@ -75,14 +84,16 @@ def start_report_stream(spark: SparkSession, report: str, source: str, out_dir:
     spec = STREAM_REPORTS[report]
     lines = stream_line_table(spark, source, max_files_per_trigger)
     plan = spec.plan(lines, ranges) if spec.needs_ranges else spec.plan(lines)
-    return start_upserting(plan, out_dir, checkpoint, available_now=available_now,
-                           processing_time=processing_time)
+    change = spec.change(spark, out_dir) if spec.change else None
+    return start_upserting(plan, out_dir, checkpoint, spec.keys, spec.schema, change,
+                           available_now=available_now, processing_time=processing_time)
 
 
 def report_table(spark: SparkSession, report: str, out_dir: str) -> DataFrame:
     """The current result table of a report stream."""
     spec = STREAM_REPORTS[report]
-    return current(spark, out_dir, list(spec.keys), spec.schema)
+    table = current(spark, out_dir, list(spec.keys), spec.schema)
+    return spec.view(table) if spec.view else table
 
 
 def start_rejects_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

@@ -1,9 +1,17 @@
 """Streams over arriving files equal the batch reports, across batches and restarts."""
 
+import datetime as dt
 import tempfile
+from collections import Counter
 
-from logsmith.plans import weblog
+import pytest
+from pyspark.sql import functions as F
+
+from logsmith.incremental import store
+from logsmith.plans import weblog, words
 from logsmith.streaming import reports
+from logsmith.streaming.tables import current, start_upserting, stream_line_table
+from tests import plain
 from tests.compare import rows_of
 
 LINE = '{ip} - - [18/Sep/2013:0{h}:00:00 +0000] "GET /{page} HTTP/1.1" 200 {size} "-" "ua"'
@@ -101,3 +109,48 @@ def test_word_count_stream_with_redelivered_lines(spark):
     assert rows_of(reports.report_table(spark, "word_count", out)) == rows_of(
         words.word_count(batch))
     assert dict(rows_of(reports.report_table(spark, "word_count", out)).keys())["the"] == 4
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_visits_stream_joins_visits_across_batches(spark, data_dir, tables):
+    work = tempfile.mkdtemp(prefix="visits-test-")
+    lines = spark.read.parquet(f"{data_dir}/{tables}/access_lines.parquet")
+    # Lines are dealt at random, so visits arrive in pieces and out of order; some come twice.
+    for part in range(3):
+        lines.where(F.pmod(F.xxhash64("file", "line_offset"), F.lit(4)).isin(part, 3)).coalesce(1).write.parquet(
+            f"{work}/landing/{part}")
+        reports.start_report_stream(spark, "visits", f"{work}/landing/*", f"{work}/out", f"{work}/ckpt",
+                                    max_files_per_trigger=1, available_now=True).awaitTermination()
+
+    def at(request):
+        return plain.EPOCH + dt.timedelta(seconds=request["ts"])
+
+    expected = Counter((v[0]["addr"], at(v[0]), at(v[-1]), len(v), v[0]["url"], v[-1]["url"])
+                       for v in plain.visits(f"{data_dir}/{tables}"))
+    assert rows_of(reports.report_table(spark, "visits", f"{work}/out")) == expected
+
+
+def test_snapshots_keep_the_newest_rows(spark):
+    work = tempfile.mkdtemp(prefix="snapshot-test-")
+    every = []
+    for step in range(5):
+        rows = [(f"w{step}", 0, "a b"), (f"w{step}", 9, f"c{step}")]
+        every += rows
+        _land(spark, f"{work}/landing", str(step), rows)
+        counts = words.word_count(stream_line_table(spark, f"{work}/landing/*", 1))
+        start_upserting(counts, f"{work}/out", f"{work}/ckpt", ["word"], "word string, n bigint",
+                        available_now=True, snapshot_every=2).awaitTermination()
+    table = current(spark, f"{work}/out", ["word"], "word string, n bigint")
+    assert rows_of(table) == Counter({("a", 5): 1, ("b", 5): 1, **{(f"c{i}", 1): 1 for i in range(5)}})
+    assert store.latest_version(spark, f"{work}/out/_snapshots") >= 1
+
+
+def test_new_checkpoint_on_old_results_is_refused(spark):
+    work = tempfile.mkdtemp(prefix="refuse-test-")
+    _land(spark, f"{work}/landing", "one", _file(0))
+    for attempt in range(2):  # the same checkpoint may go on
+        reports.start_report_stream(spark, "page_views", f"{work}/landing/*", f"{work}/out", f"{work}/ckpt",
+                                    available_now=True).awaitTermination()
+    with pytest.raises(ValueError):
+        reports.start_report_stream(spark, "page_views", f"{work}/landing/*", f"{work}/out", f"{work}/new",
+                                    available_now=True)
