@@ -1,7 +1,8 @@
 """Find license notices: exact phrases, and notices that are close to known wordings.
 
 Close wordings come from an exact set-similarity join between text blocks and license
-templates. Tokens are ordered by how rare they are in the whole corpus; a block can
+templates. A block is a stretch of 64 words at most, and the next one begins halfway, so
+that long texts don't gather a template's words from everywhere. Tokens are ordered by how rare they are in the whole corpus; a block can
 only hold enough of a template if it has one of the template's first few tokens in
 that order, enough tokens altogether, and enough of them after the first match.
 Everything is DataFrame expressions.
@@ -41,6 +42,7 @@ MIN_CONTAINMENT = 0.8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLANK_LINE = r"\n[ \t\r]*\n"
+BLOCK_WORDS = 64
 
 
 def spaced_words(text: Column) -> Column:
@@ -68,9 +70,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Per document: words, places of the phrases, their labels, and all labels with a score.
 
-    ``labels`` adds the templates of which some block (text between blank lines) holds at
-    least ``min_containment`` of the distinct words. ``score`` is 1 where a phrase stands,
-    else the best containment found, or 0. Null and empty texts have no words and labels.
+    ``labels`` adds the templates of which some block (up to 64 words between blank lines)
+    holds at least ``min_containment`` of the distinct words. ``score`` is 1 where a phrase stands,
+    else the best containment found, or 0. Null and empty texts have no words and labels. Every row
+    is judged by itself, also if ids are null or repeated.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -80,8 +83,11 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     vocabulary = F.array(*[F.lit(w) for w in known])
 
     text = F.coalesce("text", F.lit(""))
-    blocks = F.transform(F.split(text, BLANK_LINE), lambda b: F.array_intersect(
-        F.split(spaced_words(b), " "), vocabulary))
+    half = BLOCK_WORDS // 2
+    words = F.transform(F.split(text, BLANK_LINE), lambda b: F.split(spaced_words(b), " "))
+    blocks = F.flatten(F.transform(words, lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - half, F.lit(1)), F.lit(half)),
+        lambda at: F.array_intersect(F.slice(w, at, BLOCK_WORDS), vocabulary))))
     places = [phrase_places(F.col("_words"), phrase).alias(f"_p{i}")
               for i, phrase in enumerate(phrases)]
     hits = [F.col(f"_p{i}") for i in range(len(phrases))]
@@ -99,9 +105,9 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
                        F.array_compact(F.array(*[F.when(h.isNotNull(), F.lit(label)) for h, label
                                                  in zip(hits, phrases.values())])).alias("_base"),
                        F.filter("_blocks", lambda b: F.size(b) > 0).alias("_blocks"))
-               .checkpoint())
+               .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
 
-    block_words = scanned.select("doc_id", F.posexplode("_blocks").alias("block", "words"))
+    block_words = scanned.select("_row", F.posexplode("_blocks").alias("block", "words"))
     frequency = (block_words.select(F.explode("words").alias("word")).groupBy("word")
                  .agg(F.count(F.lit(1)).alias("n")).collect())  # at most one row per template word
     times = {row.word: row.n for row in frequency}
@@ -116,23 +122,23 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     # A block that lacks all of the first (size - least + 1) tokens has fewer than `least`.
     prefixes = wanted.select("*", F.posexplode(F.slice(
         F.col("template"), F.lit(1), F.size("template") - F.col("least") + 1)).alias("at", "token"))
-    tokens = (block_words.select("doc_id", "block", ranked(F.col("words")).alias("tokens"))
+    tokens = (block_words.select("_row", "block", ranked(F.col("words")).alias("tokens"))
               .select("*", F.posexplode("tokens").alias("place", "token")))
     rest = F.least(F.size("template") - F.col("at"), F.size("tokens") - F.col("place"))
     candidates = (tokens.join(F.broadcast(prefixes), "token")  # templates are a fixed short list
-                  .where((F.size("tokens") >= F.col("least")) & 
+                  .where((F.size("tokens") >= F.col("least")) &
                          (F.least("at", "place") + rest >= F.col("least"))))
     shared = F.size(F.array_intersect("tokens", "template"))
     close = (candidates.where(shared >= F.col("least"))
-             .select("doc_id", "label", (shared / F.size("template")).alias("containment"))
-             .groupBy("doc_id").agg(F.collect_set("label").alias("_close"),
+             .select("_row", "label", (shared / F.size("template")).alias("containment"))
+             .groupBy("_row").agg(F.collect_set("label").alias("_close"),
                                     F.max("containment").alias("_containment")))
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
     close_labels = F.coalesce("_close", F.array().cast("array<string>"))
-    return (scanned.drop("_blocks").join(close, "doc_id", "left")
+    return (scanned.drop("_blocks").join(close, "_row", "left")
             .select("doc_id", "n_words", "n_base", "first_word", "last_word",
                     joined(F.col("_base")).alias("base_labels"),
                     joined(F.concat("_base", close_labels)).alias("labels"),

@@ -46,10 +46,15 @@ def training_pieces(documents: DataFrame) -> DataFrame:
     """
     kinds = [c for c in ("source", "lang") if c in documents.columns]
     name = F.xxhash64("doc_id")
-    turn = Window.partitionBy(*kinds or [F.lit(0)]).orderBy("name", "doc_id")
-    chosen = (documents.select("doc_id", *kinds, name.alias("name")).where("doc_id is not null")
+    group = F.xxhash64(*[F.coalesce(c, F.lit("")) for c in kinds]) if kinds else F.lit(0).cast("long")
+    turn = Window.partitionBy("group").orderBy("name", "doc_id")
+    named = documents.where("doc_id is not null").select("doc_id", group.alias("group"), name.alias("name"))
+    # About three times as many as wanted stay of a large group.
+    thinned = named.groupBy("group").agg(
+        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / (3 * SAMPLE_DOCUMENTS))).alias("one_in"))
+    chosen = (named.join(thinned, "group").where(F.pmod(F.xxhash64("name"), F.col("one_in")) == 0)
               .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_DOCUMENTS)
-              .orderBy("turn", "name", *kinds).limit(SAMPLE_DOCUMENTS).select("doc_id").distinct())
+              .orderBy("turn", "name").limit(SAMPLE_DOCUMENTS).select("doc_id").distinct())
     places = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), places).cast("int") + 1
     return (documents.join(F.broadcast(chosen), "doc_id", "left_semi")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One strict term blocks a url. Soft terms are common in harmless urls too, so it takes
-# several different ones.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "malware", "phishing",
-                "warez", "spam", "viagra", "cialis")
-SOFT_TERMS = ("adult", "ads", "bet", "bets", "bonus", "casino", "cheap", "crack", "dating",
-              "farm", "free", "jackpot", "keygen", "loans", "nude", "payday", "pills", "poker",
-              "sex", "slots", "track", "tracker", "win", "x")
-MIN_SOFT = 2
+MIN_HITS = 2
+
+
+def load_terms(path: str | Path = Path(__file__).with_name("url_terms.txt")) -> dict[str, str]:
+    """Terms and their weights: ``strict``, ``soft`` or ``weak``.
+
+    Each line of the file is a weight and its terms; lines that begin with # are comments.
+    """
+    rows = [line.split() for line in Path(path).read_text(encoding="utf-8").splitlines()]
+    return {term: row[0] for row in rows if row and not row[0].startswith("#") for term in row[1:]}
 
 
 def url_host(url: Column) -> Column:
@@ -48,45 +51,51 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]
     return name, verdict
 
 
-def term_counter(strict: Sequence[str], soft: Sequence[str]):
-    """A pandas UDF: numbers of different strict and soft terms that stand free in a url.
+def without_parameter_names(url: Column) -> Column:
+    """The address with the names in its query left out, which say nothing about the page."""
+    return F.regexp_replace(url, r"(?<=[?&;])[^=&;#]*=", "=")
+
+
+def term_counter(terms: Mapping[str, str]):
+    """A pandas UDF: numbers of different strict, soft and weak terms that stand free in a url.
 
     One Aho-Corasick automaton finds all terms in a single pass. A term counts only
     between characters other than letters and digits.
     """
-    terms = {**dict.fromkeys(soft, "soft"), **dict.fromkeys(strict, "strict")}
-
     def count(urls: pd.Series) -> pd.DataFrame:
         automaton = ahocorasick.Automaton()
         for term, weight in terms.items():
             automaton.add_word(term, (term, weight))
         automaton.make_automaton()
 
-        def found(url: str | None) -> tuple[int, int]:
+        def found(url: str | None) -> list[int]:
             text = f" {(url or '').lower()} "
             hits = {hit for end, hit in automaton.iter(text)
                     if not text[end + 1].isalnum() and not text[end - len(hit[0])].isalnum()}
-            return sum(w == "strict" for _, w in hits), sum(w == "soft" for _, w in hits)
+            return [sum(w == weight for _, w in hits) for weight in ("strict", "soft", "weak")]
 
-        return pd.DataFrame([found(url) for url in urls], columns=["strict", "soft"])
+        return pd.DataFrame([found(url) for url in urls], columns=["strict", "soft", "weak"])
 
-    return F.pandas_udf(count, "strict int, soft int")
+    return F.pandas_udf(count, "strict int, soft int, weak int")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (),
-               strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS,
-               min_soft: int = MIN_SOFT) -> DataFrame:
+               terms: Mapping[str, str] | None = None, min_hits: int = MIN_HITS) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the numbers of terms found.
 
     ``rules`` are pairs such as ``("block", "example.org/es/")``. A url without a rule is
-    blocked for one strict term or ``min_soft`` different soft ones. A null url, or one
-    without ``://``, has an empty host and path; its terms are still looked for.
+    blocked for one strict term, or for ``min_hits`` different other ones, at least one of
+    them soft. ``terms`` are those of :func:`load_terms` if not given. A null url, or one
+    without ``://``, has an empty host and path; its terms are still looked for. Repeated
+    rows get equal verdicts, and very long addresses are searched whole.
     """
     parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"),
                          url_path(F.col("url")).alias("path"))
     rule, answer = matching_rule(F.col("host"), F.col("path"), rules)
-    bad = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= min_soft)
-    return (parts.withColumn("terms", term_counter(strict, soft)(F.col("url")))
+    strict, soft, weak = (F.col(f"terms.{w}") for w in ("strict", "soft", "weak"))
+    bad = (strict > 0) | ((soft > 0) & (soft + weak >= min_hits))
+    counter = term_counter(load_terms() if terms is None else terms)
+    return (parts.withColumn("terms", counter(without_parameter_names(F.col("url"))))
             .select("page_id", "host", "path", rule.alias("rule"),
                     F.coalesce(answer, F.when(bad, "block").otherwise("allow")).alias("verdict"),
-                    F.col("terms.strict").alias("n_strict"), F.col("terms.soft").alias("n_soft")))
+                    strict.alias("n_strict"), soft.alias("n_soft"), weak.alias("n_weak")))

@@ -26,6 +26,13 @@ def test_verdicts(spark, url, host, path, rule, verdict):
     assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict)
 
 
+@pytest.mark.parametrize("path", ["free-delivery?x=1", "loans/cheap", "track/1?free=1", "farm/win", "spam-filter",
+                                  "a?sex=f&casino=no", "online/deals/" + "free/" * 2000])
+def test_ordinary_addresses_stay(spark, path):
+    pages = spark.createDataFrame([(1, f"http://a.net/{path}")] * 2, "page_id long, url string")
+    assert [row.verdict for row in judge_urls(pages).collect()] == ["allow"] * 2
+
+
 def test_no_pages_and_clashing_names(spark):
     pages = spark.createDataFrame([], "page_id long, url string, host string, terms int")
     assert judge_urls(pages).collect() == []
