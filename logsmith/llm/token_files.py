@@ -49,10 +49,13 @@ def training_pieces(documents: DataFrame) -> DataFrame:
     group = F.xxhash64(*[F.coalesce(c, F.lit("")) for c in kinds]) if kinds else F.lit(0).cast("long")
     turn = Window.partitionBy("group").orderBy("name", "doc_id")
     named = documents.where("doc_id is not null").select("doc_id", group.alias("group"), name.alias("name"))
-    # About three times as many as wanted stay of a large group.
-    thinned = named.groupBy("group").agg(
-        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / (3 * SAMPLE_DOCUMENTS))).alias("one_in"))
-    chosen = (named.join(thinned, "group").where(F.pmod(F.xxhash64("name"), F.col("one_in")) == 0)
+    # About three times as many as wanted stay of each of the 1,000 largest groups. Any other
+    # has less than a thousandth of all documents.
+    one_in = F.greatest(F.lit(1), F.floor(F.col("n") / (3 * SAMPLE_DOCUMENTS)))
+    thinned = (named.groupBy("group").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(1000)
+               .select("group", one_in.alias("one_in")))
+    chosen = (named.join(F.broadcast(thinned), "group", "left")
+              .where(F.pmod(F.xxhash64("name"), F.coalesce("one_in", F.lit(1))) == 0)
               .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_DOCUMENTS)
               .orderBy("turn", "name").limit(SAMPLE_DOCUMENTS).select("doc_id").distinct())
     places = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
