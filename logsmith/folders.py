@@ -232,6 +232,7 @@ sessions_with_last_position = _over(stations.sessions_with_last_position, statio
 peak_open_visits = _log(visits.peak_open_visits)
 checkouts_by_source = _log(visits.checkouts_by_source)
 pages_viewed_together = _log(visits.pages_viewed_together)
+frequent_page_paths = _log(visits.frequent_page_paths)
 unusual_hours = _log(traffic.unusual_hours)
 busy_url_folders = _log(traffic.busy_url_folders)
 unlisted_ranges_by_hits = _log_and_ranges(geo.unlisted_ranges_by_hits)

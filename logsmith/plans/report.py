@@ -1,8 +1,8 @@
 """All seven web-log KPIs in one pass over the logs.
 
-The logs are parsed and deduplicated once and stored, and three aggregations read the
-stored requests: sums for the counting KPIs, distinct addresses for the two unique-visitor KPIs, and
-requests per address for the regions.
+Every request becomes one row per KPI, and these rows are added up together. Client
+addresses stay apart in the first sum, for the unique-visitor KPIs and for the regions,
+which are looked up once per address.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logsmith.plans.geo import with_region
 from logsmith.plans.weblog import valid_requests
-from logsmith.session import checkpoint_root
+from logsmith.sources.lines import LINE_KEY, distinct_lines
 from logsmith.sources.sinks import write_grouped_key_values
 
 METRICS = ("page_views", "unique_ips_by_url", "hits_by_hour", "hits_by_user_agent",
@@ -21,35 +21,36 @@ METRICS = ("page_views", "unique_ips_by_url", "hits_by_hour", "hits_by_user_agen
 
 def log_kpi_report(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows (metric, key, value) equal to each KPI report's (key, value) rows."""
-    checkpoint_root(lines.sparkSession)
+    if "valid" not in lines.columns:
+        # The report needs most of a line, so copies are dropped before lines are matched.
+        lines = distinct_lines(lines.select(*LINE_KEY, "value"))
     log = valid_requests(lines, ["url", "hour", "bytes", "referrer_domain", "ip_num",
-                                 "remote_addr", "http_user_agent"]).checkpoint()
-
-    def entry(metric, key, value):
-        return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"),
-                        value.alias("value"))
-
-    def entries(*rows):
-        return log.select(F.inline(F.array(*rows))).where(F.col("key").isNotNull())
-
-    one = F.lit(1).cast("bigint")
-    amounts = entries(
-        entry("page_views", F.col("url"), one),
-        entry("hits_by_hour", F.col("hour"), one),
-        entry("hits_by_user_agent", F.col("http_user_agent"), one),
-        entry("bytes_by_url", F.when(F.col("bytes").isNotNull(), F.col("url")), F.col("bytes")),
-    ).groupBy("metric", "key").agg(F.sum("value").alias("value"))
-    addresses = entries(
-        entry("unique_ips_by_url", F.col("url"), F.col("remote_addr")),
+                                 "remote_addr", "http_user_agent"], once=False)
+
+    def entry(metric, key, address=None, ip_num=None, value=1):
+        present = key if ip_num is None else ip_num
+        return F.when(present.isNotNull(), F.struct(
+            F.lit(metric).alias("metric"), key.cast("string").alias("key"),
+            F.lit(address).cast("string").alias("address"), F.lit(ip_num).cast("bigint").alias("ip_num"),
+            F.lit(value).cast("bigint").alias("value")))
+
+    url, address = F.col("url"), F.col("remote_addr")
+    entries = log.select(F.inline(F.array_compact(F.array(
+        entry("page_views", url),
+        entry("hits_by_hour", F.col("hour")),
+        entry("hits_by_user_agent", F.col("http_user_agent")),
+        entry("bytes_by_url", F.when(F.col("bytes").isNotNull(), url), value=F.col("bytes")),
+        entry("unique_ips_by_url", url, address),
         entry("unique_ips_by_referrer",
-              F.when(F.col("referrer_domain") != "-", F.col("referrer_domain")), F.col("remote_addr")),
-    ).groupBy("metric", "key").agg(F.count_distinct("value").alias("value"))
-    # Requests are counted per address first, so each address is looked up once.
-    hits = with_region(log.groupBy("ip_num").agg(F.count("ip_num").alias("_hits")), ranges)
-    regions = (hits.groupBy("region").agg(F.sum("_hits").alias("value"))
-               .where(F.col("region").isNotNull())
-               .select(F.lit("hits_by_region").alias("metric"), F.col("region").alias("key"), "value"))
-    return amounts.unionAll(addresses).unionAll(regions)
+              F.when(F.col("referrer_domain") != "-", F.col("referrer_domain")), address),
+        entry("hits_by_region", F.lit(None), ip_num=F.col("ip_num"))))))
+    keys = ["metric", "key", "ip_num"]
+    amounts = entries.groupBy(*keys, "address").agg(F.sum("value").alias("value"))
+    # A row with an address stands for one visitor, however many requests it sums up.
+    sums = amounts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("address").isNull(), F.col("value")).otherwise(1)).alias("value"))
+    return (with_region(sums, ranges).groupBy("metric", F.coalesce("key", "region").alias("key"))
+            .agg(F.sum("value").alias("value")))
 
 
 def write_log_kpi_report(report: DataFrame, out_dir: str) -> None:

@@ -159,26 +159,35 @@ def handovers_by_station_pair(pos_lines: DataFrame) -> DataFrame:
 def station_load_forecast(pos_lines: DataFrame) -> DataFrame:
     """Position records per station and hour of the latest day, and what was to be expected.
 
-    The forecast is the station's mean count at that hour over all earlier days, hours
-    without records counting as 0. Stations without an earlier record have none.
+    A station's usual load at an hour is its daily load times the hour's share of all
+    records. The forecast moves from there towards the station's own mean at that hour, the
+    more so the more records it has and the more stations differ in their daily course beyond
+    chance. Hours without records count as 0. Stations without an earlier record have no rows.
     """
     checkpoint_root(pos_lines.sparkSession)
     counts = positions_by_station_hour(pos_lines).withColumn("_day", F.to_date("hour")).checkpoint()
     first, latest = counts.agg(F.min("_day"), F.max("_day")).first()
-    days = (latest - first).days if latest else 0
-    past = counts.where(F.col("_day") < F.lit(latest).cast("date"))
-    means = past.groupBy("loc", F.hour("hour").alias("_hour")).agg(
-        (F.sum("records") / F.lit(max(days, 1))).alias("_mean"))
-    hours = past.select("loc").distinct().select(
-        "loc", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour"))
-    now = counts.where(F.col("_day") == F.lit(latest).cast("date")).select(
-        "loc", F.hour("hour").alias("_hour"), "records")
+    days = max((latest - first).days, 1) if latest else 1
     day = F.lit(latest).cast("date")
-    return (hours.join(means, ["loc", "_hour"], "left").join(now, ["loc", "_hour"], "left")
+    past = counts.where(F.col("_day") < day).groupBy("loc", F.hour("hour").alias("_hour")).agg(
+        F.sum("records").alias("_seen")).checkpoint()
+    by_hour = dict(past.groupBy("_hour").agg(F.sum("_seen")).collect())  # 24 rows at most
+    shares = F.array(*[F.lit(by_hour.get(hour, 0) / max(sum(by_hour.values()), 1)) for hour in range(24)])
+    hours = (past.groupBy("loc").agg(F.sum("_seen").alias("_all"))
+             .select("loc", "_all", F.posexplode(shares).alias("_hour", "_share"))
+             .join(past, ["loc", "_hour"], "left")
+             .select("loc", "_hour", F.coalesce("_seen", F.lit(0)).alias("_seen"),
+                     (F.col("_all") * F.col("_share")).alias("_usual")))
+    # Chance alone makes counts vary by their expected value; the rest is the stations' own course.
+    beyond = F.sum((F.col("_seen") - F.col("_usual")) ** 2 - F.col("_usual"))
+    own = max(hours.agg(F.try_divide(beyond, F.sum(F.col("_usual") ** 2))).first()[0] or 0.0, 0.0)
+    forecast = F.col("_usual") / days * (1 + own * F.col("_seen")) / (1 + own * F.col("_usual"))
+    now = counts.where(F.col("_day") == day).select("loc", F.hour("hour").alias("_hour"), "records")
+    return (hours.join(now, ["loc", "_hour"], "left")
             .select("loc", F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), "_hour",
                                                 F.lit(0), F.lit(0)).alias("hour"),
                     F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
-                    F.coalesce("_mean", F.lit(0.0)).alias("forecast")))
+                    forecast.alias("forecast")))
 
 
 def sessions_with_last_position(net_lines: DataFrame, pos_lines: DataFrame) -> DataFrame:

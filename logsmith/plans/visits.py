@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,3 +202,44 @@ def pages_viewed_together(lines: DataFrame, min_share: float = 0.002, min_visits
     chance = (sets.select("pages", "visits", F.explode("items").alias("url")).join(common, "url")
               .groupBy("pages", "visits").agg(F.product(F.col("_visits") / total).alias("_chance")))
     return chance.select("pages", "visits", (F.col("visits") / total / F.col("_chance")).alias("lift"))
+
+
+def frequent_page_paths(lines: DataFrame, min_share: float = 0.002, min_visits: int = 5,
+                        gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Sequences of two or more pages that many visits follow, other pages in between or not.
+
+    Spark mines the sequences prefix by prefix, over all visits in parallel. Pages that too
+    few visits contain are dropped first. A page asked for again and again without another
+    in between is kept only as often as a frequent path can repeat it.
+    """
+    checkpoint_root(lines.sparkSession)
+    requests = client_requests(lines, ("url",))
+    visits = with_visits(requests.select("remote_addr", "ts").distinct(), gap_seconds)
+    pages = (requests.join(visits, ["remote_addr", "ts"])
+             .select("remote_addr", "visit", "ts", *LINE_KEY, "url").checkpoint())
+    total = pages.select("remote_addr", "visit").distinct().count()
+    least = max(min_visits, math.ceil(round(min_share * total, 6)))
+    # How often the url is in the ``least`` visits that have it most: no path has it more often.
+    views = (pages.groupBy("url", "remote_addr", "visit").agg(F.count(F.lit(1)).alias("_views"))
+             .groupBy("url", "_views").agg(F.count(F.lit(1)).alias("_visits")))
+    downwards = Window.partitionBy("url").orderBy(F.col("_views").desc())
+    common = (views.withColumn("_reached", F.sum("_visits").over(downwards)).where(F.col("_reached") >= least)
+              .groupBy("url").agg(F.max("_views").alias("_most")))
+    visit = ["remote_addr", "visit"]
+    in_order = Window.partitionBy(*visit).orderBy("ts", *LINE_KEY)
+    of_url = Window.partitionBy(*visit, "url").orderBy("_at")
+    in_a_row = Window.partitionBy(*visit, "url", "_row").orderBy("_at")
+    steps = (pages.join(common, "url").withColumn("_at", F.row_number().over(in_order))
+             .withColumn("_row", F.col("_at") - F.row_number().over(of_url))
+             .withColumn("_again", F.row_number().over(in_a_row)).where(F.col("_again") <= F.col("_most")))
+    listed = F.array_sort(F.collect_list(F.struct("_at", "url")))
+    sequences = (steps.groupBy(*visit).agg(F.transform(listed, lambda s: F.array(s["url"])).alias("sequence"))
+                 .where(F.size("sequence") > 1).select("sequence").checkpoint())
+    n_sequences = sequences.count()
+    if n_sequences < least:
+        return lines.sparkSession.createDataFrame([], "path string, visits bigint")
+    # Half a visit less, so that rounding the share back to a number gives ``least``.
+    found = PrefixSpan(minSupport=(least - 0.5) / n_sequences, maxPatternLength=(1 << 31) - 1
+                       ).findFrequentSequentialPatterns(sequences)
+    return found.where(F.size("sequence") > 1).select(
+        F.array_join(F.flatten("sequence"), " ").alias("path"), F.col("freq").alias("visits"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from logsmith import folders
+from logsmith.plans import visits as visits_plan
 from tests import plain
 from tests.compare import norm, rows_of
 
@@ -127,6 +128,47 @@ def test_pages_viewed_together(spark, folder, visits):
     same(folders.pages_viewed_together(spark, folder), found)
 
 
+def test_frequent_page_paths(spark, folder, visits):
+    least = max(5, -(-2 * len(visits) // 1000))
+    urls = [[r["url"] for r in v] for v in visits]
+    single = sorted(u for u, n in Counter(u for v in urls for u in set(v)).items() if n >= least)
+    # For each path, the visits that follow it and where they have first done so.
+    paths, found = [((), {i: 0 for i in range(len(urls))})], []
+    while paths:
+        path, ends = paths.pop()
+        for u in single:
+            longer = {i: urls[i].index(u, at) + 1 for i, at in ends.items() if u in urls[i][at:]}
+            if len(longer) >= least:
+                paths.append(((*path, u), longer))
+                found.append((" ".join((*path, u)), len(longer)))
+    assert any(" " in path for path, _ in found)
+    same(folders.frequent_page_paths(spark, folder), [f for f in found if " " in f[0]])
+
+
+def test_repeated_requests_in_page_paths(spark, lines_df):
+    # Made-up visits: five clients ask for /a twice, /b and /a; one of them asks for /a many times more.
+    rows = [("f", 1000 * c + i, f'1.1.1.{c} - - [18/Sep/2013:06:00:{i:02} +0000] "GET {url} HTTP/1.1" 200 5 "-" "ua"')
+            for c in range(5) for i, url in enumerate(["/a"] * (40 if c == 0 else 2) + ["/b", "/a"])]
+    found = {tuple(r) for r in visits_plan.frequent_page_paths(lines_df(rows)).collect()}
+    paths = ["/a /a", "/a /b", "/b /a", "/a /a /a", "/a /a /b", "/a /b /a", "/a /a /b /a"]
+    assert found == {(p, 5) for p in paths}
+    assert visits_plan.frequent_page_paths(lines_df(rows[:3])).count() == 0
+
+
+def test_station_load_forecast_beats_the_mean(spark, folder):
+    counts = Counter((p["loc"], p["ts"].date(), p["ts"].hour) for p in plain.records(
+        folder, "station_pos_lines", ["imsi", "imei", "status", "loc", "ts"]) if p["loc"] and p["ts"])
+    first, latest = min(c[1] for c in counts), max(c[1] for c in counts)
+    sums = Counter()
+    for (loc, day, hour), n in counts.items():
+        sums[loc, hour] += n * (day < latest)
+    rows = folders.station_load_forecast(spark, folder).collect()
+    assert len(rows) == 24 * len({loc for (loc, _), n in sums.items() if n})
+    assert all(r.records == counts[r.loc, latest, r.hour.hour] for r in rows)
+    means = sum((sums[r.loc, r.hour.hour] / (latest - first).days - r.records) ** 2 for r in rows)
+    assert sum((r.forecast - r.records) ** 2 for r in rows) < means
+
+
 def test_unusual_hours(spark, folder, requests):
     hits = Counter((r["file"].split("/")[0], r["hour"]) for r in requests if r["hour"])
     days = sorted({hour[:8] for _, hour in hits})

@@ -123,6 +123,16 @@ def test_station_forecast(spark, lines_df):
     assert stations.station_load_forecast(lines.limit(0)).count() == 0
 
 
+def test_station_forecast_keeps_a_stations_own_course(spark, lines_df):
+    # Made-up positions: A is busy in the morning, B in the evening; both have 4 records an hour by their totals.
+    seen = [(loc, f"2013-09-10 {hour}:00:{i:02}") for loc, hour in (("A", "08"), ("B", "20")) for i in range(8)]
+    seen.append(("A", "2013-09-11 08:00:00"))
+    lines = lines_df([("f", i, f"u\ti\t1\t{s}\t{t}") for i, (s, t) in enumerate(seen)])
+    got = {(r.loc, r.hour.hour): r.forecast for r in stations.station_load_forecast(lines).collect()}
+    assert len(got) == 48
+    assert {k: v for k, v in got.items() if v} == {("A", 8): 7.0, ("A", 20): 1.0, ("B", 8): 1.0, ("B", 20): 7.0}
+
+
 def test_word_index(spark, lines_df):
     lines = lines_df([("a", 0, "x x y"), ("b", 0, "y"), ("c", 0, " ")])
     got = {(r.word, r.file): (r.n, r.files, r.weight) for r in words.word_index(lines).collect()}

@@ -48,3 +48,10 @@ def test_scan_reads_only_needed_columns(spark, folder, tmp_path):
 def test_dedup_is_a_hash_aggregate(spark, folder):
     plan = plan_text(folders.page_views(spark, folder))
     assert "SortAggregate" not in plan
+
+
+def test_all_kpis_read_the_log_once(spark, folder):
+    report = folders.log_kpi_report(spark, folder)
+    report.collect()
+    plan = plan_text(report).split("== Initial Plan ==")[0]
+    assert plan.count("access_lines.parquet") == 1
