@@ -99,6 +99,13 @@ def _unpack(ids: bytes, numbers: bytes, size: int) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(ids, "<i8"), np.frombuffer(numbers, "<i8").reshape(-1, size)
 
 
+def length_needed(queries: np.ndarray, floors: np.ndarray) -> float:
+    """How long a vector must be for any of the queries to reach its floor with it."""
+    # Scores are at most the product of both lengths; the slack covers rounding.
+    lengths = np.linalg.norm(queries.astype(float), axis=1) * (1 + 1e-9)
+    return float(np.where(floors <= 1, -np.inf, (floors - 1) / np.maximum(lengths, 1e-300)).min())
+
+
 def _with_floors(queries: DataFrame, head: Row, turn: np.ndarray, k: int) -> DataFrame:
     """Query blocks with each query's ``k``-th best score among the longest vectors."""
     head_ids, head_numbers = _unpack(head["ids"], head["numbers"], len(turn))
@@ -113,10 +120,11 @@ def _with_floors(queries: DataFrame, head: Row, turn: np.ndarray, k: int) -> Dat
                 if len(head_ids) >= k:
                     floors = np.partition(scores, -k, axis=1)[:, -k]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["ids"]]), pa.array([row["numbers"]]), pa.array([floors.tobytes()])],
-                    names=["query_ids", "queries", "floors"])
+                    [pa.array([row["ids"]]), pa.array([row["numbers"]]), pa.array([floors.tobytes()]),
+                     pa.array([length_needed(numbers, floors)])],
+                    names=["query_ids", "queries", "floors", "needed"])
 
-    return queries.mapInArrow(score, "query_ids binary, queries binary, floors binary")
+    return queries.mapInArrow(score, "query_ids binary, queries binary, floors binary, needed double")
 
 
 def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -157,11 +165,13 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) ->
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found],
                                                      names=["query_id", "vec_id", "score"])
 
-    # Every lane holds some of the blocks and all query blocks.
+    # Every lane holds some of the blocks and all query blocks. Pairs that are too short to
+    # matter are left out by the join.
     lanes = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (blocks.withColumn("lane", F.pmod(F.monotonically_increasing_id(), F.lit(lanes)))
-             .join(queries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), "lane"))
+    dealt = blocks.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
+    asked = queries.withColumn("query_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    pairs = dealt.join(asked, (F.col("lane") == F.col("query_lane")) & (F.col("longest") >= F.col("needed")))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (pairs.drop("lane").mapInArrow(compare, "query_id long, vec_id long, score long")
+    return (pairs.drop("lane", "query_lane", "needed").mapInArrow(compare, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
