@@ -5,11 +5,11 @@ import inspect
 import pytest
 
 from logsmith import folders
-from logsmith.plans import (delivery_sql, dwell_sql, geo_sql, stations_sql, visits_sql, weblog_sql,
+from logsmith.plans import (delivery_sql, dwell_sql, geo_sql, report_sql, stations_sql, visits_sql, weblog_sql,
                             words_sql)
 from tests.compare import duckdb_rows, rows_of
 
-SQL_MODULES = [visits_sql, delivery_sql, weblog_sql, geo_sql, dwell_sql, stations_sql, words_sql]
+SQL_MODULES = [report_sql, visits_sql, delivery_sql, weblog_sql, geo_sql, dwell_sql, stations_sql, words_sql]
 
 
 def _pairs():
