@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -164,3 +165,19 @@ def test_scores_keep_every_context_of_a_large_corpus(spark, documents):
         rows = context_mixing.score_documents(table, F.lit(False)).where("doc_id < 100").collect()
         mean.append(sum(r.bits_per_byte for r in rows) / len(rows))
     assert mean[1] < 1.2 * mean[0]
+
+
+def test_weights_learn_from_every_position(monkeypatch):
+    monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 1)  # each document is a block
+    asked = context_mixing.request(zstandard.compress(b"abcdef \nxyz \n"))
+    each = np.empty(len(asked.order), np.int64)
+    each[asked.order] = np.repeat(np.arange(len(asked.text)), asked.times)
+    paths = np.full((context_mixing.PREDICTORS, len(asked.text), 8), 5, np.int8)
+
+    def last_score(paths):
+        return context_mixing.refined_scores(context_mixing.Mixer.start(), asked, paths, each)[-1]
+
+    for position in each[:asked.bounds[1]]:
+        other = paths.copy()
+        other[:, position] = -5
+        assert last_score(other) != last_score(paths)
