@@ -1,6 +1,7 @@
 """File round trips: raw text lines with offsets, and key<TAB>value outputs."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -77,3 +78,21 @@ def test_text_files_survive_a_change_of_split_settings(spark, tmp_path):
         assert rows.pop(offset) == line.decode("utf-8", "replace")
         offset += len(line) + 1
     assert not rows
+
+
+def test_lines_of_text_files_are_not_shuffled(spark, tmp_path):
+    for name, n in (("a", 3000), ("b", 10), ("c", 2000)):
+        (tmp_path / f"{name}.log").write_bytes(b"".join(b"%s %d\n" % (name.encode(), i) for i in range(n)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = read_text_files(spark, str(tmp_path))
+        rows = table.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name in "abc":
+        text = (tmp_path / f"{name}.log").read_bytes()
+        lines = sorted((r.line_offset, r.value) for r in rows if r.file.endswith(f"{name}.log"))
+        assert b"".join(value.encode() + b"\n" for _, value in lines) == text
+        assert all(text[at:].startswith(value.encode() + b"\n") for at, value in lines)
+    plan = spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+    assert "Exchange\nInput" in plan and not re.search(r"Exchange\nInput [^\n]*value#", plan)
